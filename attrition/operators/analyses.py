@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from attrition.functions.exact import pct, round_mean, round_ratio
 from attrition.functions.text import canonical_card_type, canonical_state, strip_lower
 from attrition.functions.dates import utc_month_start, whole_months_between
-from attrition.operators.windows import BY_MONTH, newest_first_rank
+from attrition.operators.windows import by_month, newest_first_rank
 
 HIGH_RISK = "HIGH_RISK"
 MEDIUM_RISK = "MEDIUM_RISK"
@@ -38,7 +38,7 @@ def mom_spend_change(ca: DataFrame) -> DataFrame:
     ``mom_pct_change`` is 100 x change / previous, rounded to 2 places, NULL
     when the previous spend is 0 or missing.
     """
-    prev = F.lag("total_spend").over(BY_MONTH)
+    prev = F.lag("total_spend").over(by_month())
     out = (ca.select("customer_id", "activity_month", "total_spend")
            .withColumn("prev_month_spend", prev)
            .withColumn("mom_change", F.col("total_spend") - F.col("prev_month_spend")))
@@ -52,8 +52,8 @@ def declining_spend_flags(ca: DataFrame) -> DataFrame:
     spend there) are left out; any other NULL gives flag 0.
     """
     s0 = F.col("total_spend")
-    s1 = F.lag("total_spend", 1).over(BY_MONTH)
-    s2 = F.lag("total_spend", 2).over(BY_MONTH)
+    s1 = F.lag("total_spend", 1).over(by_month())
+    s2 = F.lag("total_spend", 2).over(by_month())
     lagged = ca.select("customer_id", "activity_month",
                        s2.alias("spend_2_months_ago"), s1.alias("spend_1_month_ago"),
                        s0.alias("spend_this_month"))

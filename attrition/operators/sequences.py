@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.operators.windows import BY_MONTH, RUNNING, WHOLE_CUSTOMER
+from attrition.operators.windows import by_month, running, whole_customer
 
 
 def longest_decline_run(ca: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def longest_decline_run(ca: DataFrame) -> DataFrame:
     Ties go to the latest run.
     """
     spend = F.col("total_spend")
-    prev = F.lag("total_spend").over(BY_MONTH)
+    prev = F.lag("total_spend").over(by_month())
     rows = ca.select("customer_id", "activity_month", "total_spend").withColumn("_prev", prev)
     continues = spend.isNotNull() & F.col("_prev").isNotNull() & (spend < F.col("_prev"))
     starts = F.when(spend.isNotNull() & ~continues, 1).otherwise(0)
-    labelled = rows.withColumn("_run", F.sum(starts).over(RUNNING))
+    labelled = rows.withColumn("_run", F.sum(starts).over(running()))
     runs = (labelled.filter(spend.isNotNull())
             .groupBy("customer_id", "_run")
             .agg(F.count(F.lit(1)).alias("_len"), F.max("activity_month").alias("_end")))
@@ -41,10 +41,10 @@ def late_payment_streaks(ca: DataFrame) -> DataFrame:
     """Longest streak of consecutive late-payment rows (latest on ties) and
     the total number of late rows, for customers with any."""
     late = F.col("late_payment_flag") == 1
-    prev_late = F.lag("late_payment_flag").over(BY_MONTH) == 1
+    prev_late = F.lag("late_payment_flag").over(by_month()) == 1
     rows = ca.select("customer_id", "activity_month", "late_payment_flag")
     starts = F.when(late & ~F.coalesce(prev_late, F.lit(False)), 1).otherwise(0)
-    labelled = rows.withColumn("_streak", F.sum(starts).over(RUNNING))
+    labelled = rows.withColumn("_streak", F.sum(starts).over(running()))
     streaks = (labelled.filter(late)
                .groupBy("customer_id", "_streak")
                .agg(F.count(F.lit(1)).alias("_len"),
@@ -64,8 +64,8 @@ def activity_month_coverage(ca: DataFrame) -> DataFrame:
     ``missing_months`` counts first days of months strictly between the first
     and last month that have no row for the customer.
     """
-    first = F.min("activity_month").over(WHOLE_CUSTOMER)
-    last = F.max("activity_month").over(WHOLE_CUSTOMER)
+    first = F.min("activity_month").over(whole_customer())
+    last = F.max("activity_month").over(whole_customer())
     rows = ca.select("customer_id", "activity_month").withColumn("_first", first).withColumn("_last", last)
     m = F.col("activity_month")
     inside_first_day = (F.dayofmonth(m) == 1) & (m > F.col("_first")) & (m < F.col("_last"))

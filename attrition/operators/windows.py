@@ -2,17 +2,29 @@
 
 Every window here is partitioned by customer, so Spark shuffles current
 activity once by ``customer_id`` and sorts within each customer's few rows.
+Specs are built on call: creating one needs an active Spark session.
 """
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-BY_MONTH = Window.partitionBy("customer_id").orderBy("activity_month")
-NEWEST_FIRST = Window.partitionBy("customer_id").orderBy(F.col("activity_month").desc())
-RUNNING = BY_MONTH.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-WHOLE_CUSTOMER = Window.partitionBy("customer_id")
+
+def by_month():
+    return Window.partitionBy("customer_id").orderBy("activity_month")
+
+
+def newest_first():
+    return Window.partitionBy("customer_id").orderBy(F.col("activity_month").desc())
+
+
+def running():
+    return by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole_customer():
+    return Window.partitionBy("customer_id")
 
 
 def newest_first_rank():
     """1 for each customer's newest month, 2 for the one before, and so on."""
-    return F.row_number().over(NEWEST_FIRST)
+    return F.row_number().over(newest_first())
