@@ -223,3 +223,28 @@ def heavy_activity_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.approx_median_spend_by_month(_ca(spark, data_dir))
+
+
+# The full SQL analysis set ------------------------------------------------------
+
+ANALYSIS_SET = (
+    "table_row_counts", "churn_distribution", "activity_preview", "activity_schema",
+    "mom_spend_change", "declining_spend_flags", "rfm_scores", "risk_segments", "ticket_reason_mix",
+    "spend_trajectory", "churn_rate_by_card_type", "third_top_spender_by_card_type",
+)
+
+
+def write_analysis_set(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Write profiling and the eight behavioural analyses, each as its own
+    table under ``out_root``; returns (analysis, path, rows) read back."""
+    from attrition.sources.sinks import save_table
+    rows = []
+    for name in ANALYSIS_SET:
+        path, n = save_table(globals()[name](spark, data_dir), f"{out_root}/{name}")
+        rows.append((name, path, n))
+    return spark.createDataFrame(rows, "analysis string, path string, rows long")
+
+
+def churn_sql_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from attrition.sources.storage import dataset_root
+    return write_analysis_set(spark, data_dir, f"{dataset_root(spark, data_dir)}/sql_report")
