@@ -136,7 +136,7 @@ def standardize(rows: DataFrame, stats: DataFrame, enc: Encoding) -> DataFrame:
 
 
 def fit_logistic(train_z: DataFrame, total_weight: float, C: float = 1.0,
-                 max_iter: int = 1000) -> LogisticRegressionModel:
+                 max_iter: int = 1000, tol: float = 1e-8) -> LogisticRegressionModel:
     """Class-balanced L2 logistic regression on standardised inputs.
 
     MLlib minimises (1/W) sum w_i loss_i + (lambda/2) |w|^2; with
@@ -148,7 +148,7 @@ def fit_logistic(train_z: DataFrame, total_weight: float, C: float = 1.0,
                           array_to_vector("z").alias("vec"), "weight")
     lr = LogisticRegression(featuresCol="vec", labelCol="label", weightCol="weight",
                             regParam=1.0 / (C * total_weight), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10)
+                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     return lr.fit(data)
 
 

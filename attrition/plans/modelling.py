@@ -10,6 +10,7 @@ reports derived from one run do not refit.
 from __future__ import annotations
 
 import logging
+import math
 import os
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from attrition.sources.storage import dataset_root
 
 log = logging.getLogger(__name__)
 
+LR_ROWS_PER_PARTITION = 200_000
+
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 
@@ -58,7 +61,12 @@ class TrainingRun:
 
 
 def fit(features: DataFrame) -> TrainingRun:
-    """Encode, weight, standardise and fit both models on the training split."""
+    """Encode, weight, standardise and fit both models on the training split.
+
+    The feature rows are checkpointed first: the card levels and the design
+    matrix both read them, and the checkpoint cuts a long lineage.
+    """
+    features = features.checkpoint(eager=True)
     enc = M.card_levels(features)
     matrix = M.design_matrix(features, enc).checkpoint(eager=True)
     stats = M.scaling_stats(matrix, enc).checkpoint(eager=True)
@@ -68,7 +76,12 @@ def fit(features: DataFrame) -> TrainingRun:
     if n_train == 0:
         raise ValueError("no training rows")
     total_weight = train.agg(F.sum("weight")).first()[0]
-    logistic = M.fit_logistic(M.standardize(train, stats, enc), total_weight)
+    # L-BFGS runs one distributed pass per iteration, so tiny partitions only
+    # add per-task overhead: size them at about LR_ROWS_PER_PARTITION rows.
+    lr_parts = max(1, math.ceil(n_train / LR_ROWS_PER_PARTITION))
+    lr_train = M.standardize(train, stats, enc).coalesce(lr_parts).cache()
+    logistic = M.fit_logistic(lr_train, total_weight)
+    lr_train.unpersist()
     forest = M.fit_forest(train, enc.size)
     train.unpersist()
     return TrainingRun(enc, matrix, stats, weights, logistic, forest, n_train)

@@ -22,9 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MONTH_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
-
 VALUE_COLUMNS = (
     "total_spend",
     "transaction_count",
@@ -35,17 +32,20 @@ VALUE_COLUMNS = (
 )
 CA_COLUMNS = ("customer_id", "activity_month") + VALUE_COLUMNS
 
+# A month is "yyyy-MM-dd", or "yyyy-MM" meaning day 1, with nothing around it.
+MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}(-[0-9]{2})?$"
+
 
 def parse_month(c="activity_month") -> Column:
     """Parsed month, or NULL when the text is not a real ``yyyy-MM[-dd]`` date.
 
-    Surrounding white space makes a month invalid; the regular expressions
-    anchor the whole text and ``try_to_date`` rejects impossible dates such as
-    2025-02-30 or 2025-13-01.
+    The anchored pattern fixes the exact shape (no surrounding white space,
+    two-digit month and day); ``try_cast`` then rejects impossible dates such
+    as 2025-02-30 or 2025-13-01 and reads ``yyyy-MM`` as the first of the
+    month.  Casting is far cheaper than a pattern-based date parser.
     """
     s = F.col(c) if isinstance(c, str) else c
-    return (F.when(s.rlike(MONTH_DAY_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
-            .when(s.rlike(MONTH_ONLY_PATTERN), F.try_to_date(s, "yyyy-MM")))
+    return F.when(s.rlike(MONTH_PATTERN), s.try_cast("date"))
 
 
 def with_parsed_month(raw: DataFrame) -> DataFrame:

@@ -34,9 +34,25 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "churn_labels")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned scan over the cluster's cores.
+
+    A feed stored as one unsplittable file (a single Parquet row group) is
+    read by a single task, which would then parse and pre-aggregate every row
+    alone.  When the scan has fewer partitions than the cluster has cores, a
+    round-robin repartition lets the per-row work run in parallel.  Large
+    multi-file inputs already have more partitions than cores and are left
+    alone, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw activity feed, months still as text."""
-    return read_table(spark, data_dir, "monthly_activity")
+    return spread(read_table(spark, data_dir, "monthly_activity"))
 
 
 def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
