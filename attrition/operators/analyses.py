@@ -26,9 +26,14 @@ MEDIUM_RISK = "MEDIUM_RISK"
 LOW_RISK = "LOW_RISK"
 
 
-def distinct_tickets(tickets: DataFrame) -> DataFrame:
-    """Each ticket once: a ticket logged twice is stored as identical rows."""
-    return tickets.dropDuplicates(["ticket_id"])
+def distinct_tickets(tickets: DataFrame, *cols: str) -> DataFrame:
+    """Each ticket once, with ``ticket_id`` and ``cols``.
+
+    A ticket logged twice is stored as identical rows, so a plain
+    ``distinct`` over the needed columns is exact; it is a hash aggregate
+    with map-side combining and lets the scan read only those columns.
+    """
+    return tickets.select("ticket_id", *cols).distinct()
 
 
 def mom_spend_change(ca: DataFrame) -> DataFrame:
@@ -63,42 +68,53 @@ def declining_spend_flags(ca: DataFrame) -> DataFrame:
             .withColumn("declining_3_months_flag", F.when(falling, 1).otherwise(0).cast("int")))
 
 
-def risk_segments(ca: DataFrame, months: int = 3, high: int = 500, medium: int = 1000) -> DataFrame:
-    """Rule-based risk segment from each customer's latest ``months`` rows.
+def segment_rule(spend="spend_last_3_months", rewards="rewards_redeemed_last_3_months",
+                 calls="support_calls_last_3_months", high: int = 500, medium: int = 1000):
+    """HIGH_RISK: spend < high, no rewards and a support call; MEDIUM_RISK:
+    spend < medium and no rewards; else LOW_RISK.  NULL spend fails both."""
+    sp, no_rewards = F.col(spend), F.col(rewards) == 0
+    return (F.when((sp < high) & no_rewards & (F.col(calls) >= 1), F.lit(HIGH_RISK))
+            .when((sp < medium) & no_rewards, F.lit(MEDIUM_RISK))
+            .otherwise(F.lit(LOW_RISK)))
 
-    HIGH_RISK: spend < high, no rewards redeemed and at least one support
-    call; MEDIUM_RISK: spend < medium and no rewards; else LOW_RISK.  Rows
-    beyond the latest ``months`` contribute 0 to the sums (not NULL), so a
-    customer with only NULL recent spend but older rows has spend 0; keeping
-    one extra rank preserves that without reading the whole history.
-    """
-    ranked = ca.withColumn("month_rank", newest_first_rank()).filter(F.col("month_rank") <= months + 1)
+
+def _recent_sums(months: int):
+    """Sums over ranks 1..months; rows beyond contribute 0, not NULL."""
     recent = F.col("month_rank") <= months
 
     def recent_sum(c):
         return F.sum(F.when(recent, F.col(c)).otherwise(F.lit(0)))
 
-    agg = ranked.groupBy("customer_id").agg(
+    return [
         recent_sum("total_spend").cast("decimal(28,2)").alias("spend_last_3_months"),
         recent_sum("rewards_redeemed_flag").cast("long").alias("rewards_redeemed_last_3_months"),
         recent_sum("customer_support_calls").cast("long").alias("support_calls_last_3_months"),
-    )
-    spend = F.col("spend_last_3_months")
-    no_rewards = F.col("rewards_redeemed_last_3_months") == 0
-    segment = (F.when((spend < high) & no_rewards & (F.col("support_calls_last_3_months") >= 1), F.lit(HIGH_RISK))
-               .when((spend < medium) & no_rewards, F.lit(MEDIUM_RISK))
-               .otherwise(F.lit(LOW_RISK)))
-    return agg.withColumn("risk_segment", segment)
+    ]
+
+
+def risk_segments(ca: DataFrame, months: int = 3, high: int = 500, medium: int = 1000) -> DataFrame:
+    """Rule-based risk segment from each customer's latest ``months`` rows.
+
+    Rows beyond the latest ``months`` contribute 0 to the sums (not NULL), so
+    a customer with only NULL recent spend but older rows has spend 0; keeping
+    one extra rank preserves that without reading the whole history, and the
+    rank filter becomes a window group limit applied before the shuffle.
+    """
+    ranked = ca.withColumn("month_rank", newest_first_rank()).filter(F.col("month_rank") <= months + 1)
+    agg = ranked.groupBy("customer_id").agg(*_recent_sums(months))
+    return agg.withColumn("risk_segment", segment_rule(high=high, medium=medium))
 
 
 def ticket_reason_mix(tickets: DataFrame, labels: DataFrame) -> DataFrame:
     """Ticket reasons of churned versus retained customers, with each reason's
     share of the class's tickets.  Reasons are compared trimmed and
     lower-cased; unlabelled or anonymous tickets drop out."""
-    t = (distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()))
+    t = (distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "reason")
          .select("customer_id", strip_lower("reason").alias("reason")))
     joined = t.join(labels.select("customer_id", "is_churned"), "customer_id", "inner")
-    counts = joined.groupBy("is_churned", "reason").agg(F.count(F.lit(1)).alias("ticket_count"))
+    # Materialised once: the class totals below read the counts, not the tickets again.
+    counts = (joined.groupBy("is_churned", "reason").agg(F.count(F.lit(1)).alias("ticket_count"))
+              .checkpoint(eager=True))
     # One row per class: a bounded table, joined back by broadcast.
     totals = counts.groupBy("is_churned").agg(F.sum("ticket_count").alias("_class_total"))
     return (counts.join(F.broadcast(totals), "is_churned")
@@ -265,7 +281,7 @@ def rfm_segment_distribution(rfm: DataFrame) -> DataFrame:
 
 def ticket_volume_by_month_and_class(tickets: DataFrame, labels: DataFrame) -> DataFrame:
     """Monthly tickets, callers and resolution rate of churned versus retained callers."""
-    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()))
+    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "opened_at", "resolved")
     joined = t.join(labels.select("customer_id", "is_churned"), "customer_id", "inner")
     grouped = joined.groupBy("is_churned", utc_month_start("opened_at").alias("ticket_month")).agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -286,25 +302,29 @@ def churner_gap_check(ca: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.groupBy(gap.alias("gap_months")).agg(F.count(F.lit(1)).alias("churners"))
 
 
-def customer_360(customers: DataFrame, labels: DataFrame, ca: DataFrame, tickets: DataFrame,
-                 segments: DataFrame) -> DataFrame:
+def customer_360(customers: DataFrame, labels: DataFrame, ca: DataFrame, tickets: DataFrame) -> DataFrame:
     """One summary row per card member: profile, label, lifetime activity,
-    tickets and rule segment.  Every side is reduced to one row per customer
-    before it is joined."""
-    activity = ca.groupBy("customer_id").agg(
+    tickets and rule segment.
+
+    Lifetime totals and the rule segment come from one ranked pass over
+    current activity; every side is one row per customer before it is joined.
+    """
+    ranked = ca.withColumn("month_rank", newest_first_rank())
+    activity = ranked.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("active_months"),
         F.sum("total_spend").cast("decimal(28,2)").alias("lifetime_spend"),
         F.max("activity_month").alias("last_active_month"),
-    )
-    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull())).groupBy("customer_id").agg(
+        *_recent_sums(3),
+    ).withColumn("risk_segment", segment_rule())
+    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "resolved").groupBy(
+        "customer_id").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum(F.when(F.col("resolved") == 0, 1).otherwise(0)).cast("long").alias("open_tickets"),
     )
     out = (customers.select("customer_id", "card_type", "home_state")
            .join(labels.select("customer_id", "is_churned"), "customer_id", "left")
            .join(activity, "customer_id", "left")
-           .join(t, "customer_id", "left")
-           .join(segments.select("customer_id", "risk_segment"), "customer_id", "left"))
+           .join(t, "customer_id", "left"))
     return out.select(
         "customer_id", "card_type", "home_state", "is_churned",
         F.coalesce("active_months", F.lit(0)).cast("long").alias("active_months"),
@@ -315,25 +335,34 @@ def customer_360(customers: DataFrame, labels: DataFrame, ca: DataFrame, tickets
     )
 
 
-def retention_target_list(ca: DataFrame, labels: DataFrame, segments: DataFrame,
-                          flags: DataFrame) -> DataFrame:
+def retention_target_list(ca: DataFrame, labels: DataFrame) -> DataFrame:
     """Active customers in a HIGH or MEDIUM rule segment whose newest activity
-    row ends a three-row spend decline."""
-    latest = ca.groupBy("customer_id").agg(F.max("activity_month").alias("latest_month"))
-    declining = (flags.filter(F.col("declining_3_months_flag") == 1)
-                 .select("customer_id", F.col("activity_month").alias("latest_month")))
+    row ends a three-row spend decline.
+
+    Both tests read only each customer's newest rows, so one ranked pass
+    (four ranks, limited before the shuffle) gives the segment sums, the
+    newest month and the three newest spends.
+    """
+    ranked = ca.withColumn("month_rank", newest_first_rank()).filter(F.col("month_rank") <= 4)
+
+    def spend_at(k):
+        return F.max(F.when(F.col("month_rank") == k, F.col("total_spend")))
+
+    per = ranked.groupBy("customer_id").agg(
+        *_recent_sums(3),
+        F.max(F.when(F.col("month_rank") == 1, F.col("activity_month"))).alias("latest_month"),
+        spend_at(1).alias("_s0"), spend_at(2).alias("_s1"), spend_at(3).alias("_s2"),
+    ).withColumn("risk_segment", segment_rule())
+    declining = (F.col("_s2").isNotNull() & (F.col("_s2") > F.col("_s1")) & (F.col("_s1") > F.col("_s0")))
     active = labels.filter(F.col("is_churned") == 0).select("customer_id")
-    risky = segments.filter(F.col("risk_segment").isin(HIGH_RISK, MEDIUM_RISK)).select(
-        "customer_id", "risk_segment", "spend_last_3_months")
-    return (risky.join(active, "customer_id", "left_semi")
-            .join(latest, "customer_id", "inner")
-            .join(declining, ["customer_id", "latest_month"], "left_semi")
+    return (per.filter(F.col("risk_segment").isin(HIGH_RISK, MEDIUM_RISK) & declining)
+            .join(active, "customer_id", "left_semi")
             .select("customer_id", "risk_segment", "spend_last_3_months", "latest_month"))
 
 
 def open_ticket_backlog(tickets: DataFrame) -> DataFrame:
     """Per identified caller: open and unknown-status tickets and the oldest of them."""
-    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()))
+    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "opened_at", "resolved")
     not_closed = (F.col("resolved") == 0) | F.col("resolved").isNull()
     grouped = t.groupBy("customer_id").agg(
         F.sum(F.when(F.col("resolved") == 0, 1).otherwise(0)).cast("long").alias("open_tickets"),

@@ -68,7 +68,7 @@ def approx_active_accounts_per_month(raw: DataFrame) -> DataFrame:
 
 def approx_callers_by_reason(tickets: DataFrame) -> DataFrame:
     """Estimated distinct callers and exact distinct tickets per reason code."""
-    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull())).select(
+    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "reason").select(
         "customer_id", reason_code("reason").alias("reason_code"))
     return _approx_distinct(t, ["reason_code"], "customer_id", "callers",
                             [F.count(F.lit(1)).alias("tickets")]).select("reason_code", "callers", "tickets")

@@ -108,35 +108,45 @@ def orphan_key_report(customers: DataFrame, labels: DataFrame, raw: DataFrame,
                       tickets: DataFrame) -> DataFrame:
     """Ids in one table with no match in the customer master or label table.
 
-    Activity and tickets are first reduced to one row per id (with its row
-    count), then anti-joined; the hot suspense account is collapsed map-side.
+    Each table is first reduced to one row per id with its stored row count
+    (the hot suspense account collapses map-side), then left-joined to the id
+    sets it is checked against; a missing match marks an orphan.  Left joins
+    keep the reduction ahead of the join, where an anti join would be pushed
+    below the aggregate and shuffle raw rows.
     """
-    cust_ids = customers.select("customer_id")
-    label_ids = labels.select("customer_id")
-    act = raw.groupBy("customer_id").agg(_count().alias("_rows"))
-    tix = tickets.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(_count().alias("_rows"))
-    lab = labels.groupBy("customer_id").agg(_count().alias("_rows"))
-    cus = customers.groupBy("customer_id").agg(_count().alias("_rows"))
-
-    def orphans(name, ids_with_rows, reference):
-        return (ids_with_rows.join(reference, "customer_id", "left_anti")
-                .agg(_count().alias("id_count"), F.sum("_rows").alias("row_count"))
-                .select(F.lit(name).alias("check_name"), "id_count",
-                        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
-
+    def per_id(df):
+        return df.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(_count().alias("_rows"))
+
+    def present(df, flag):
+        return df.select("customer_id").distinct().withColumn(flag, F.lit(True))
+
+    in_customers, in_labels = present(customers, "_in_c"), present(labels, "_in_l")
+
+    def orphans(ids, checks):
+        joined = ids
+        for _, ref, _flag in checks:
+            joined = joined.join(ref, "customer_id", "left")
+        aggs = []
+        for name, _ref, flag in checks:
+            missing = F.col(flag).isNull()
+            aggs += [F.sum(F.when(missing, 1).otherwise(0)).cast("long").alias(f"{name}__ids"),
+                     F.sum(F.when(missing, F.col("_rows")).otherwise(0)).cast("long").alias(f"{name}__rows")]
+        wide = joined.agg(*aggs)
+        return [wide.select(F.lit(name).alias("check_name"),
+                            F.coalesce(F.col(f"{name}__ids"), F.lit(0)).cast("long").alias("id_count"),
+                            F.coalesce(F.col(f"{name}__rows"), F.lit(0)).cast("long").alias("row_count"))
+                for name, _ref, _flag in checks]
+
+    parts = (orphans(per_id(labels), [("labels_without_customer", in_customers, "_in_c")])
+             + orphans(per_id(customers), [("customers_without_label", in_labels, "_in_l")])
+             + orphans(per_id(raw), [("activity_without_customer", in_customers, "_in_c"),
+                                     ("activity_without_label", in_labels, "_in_l")])
+             + orphans(per_id(tickets), [("tickets_without_customer", in_customers, "_in_c")]))
     anonymous = (tickets.filter(F.col("customer_id").isNull())
                  .agg(F.countDistinct("ticket_id").alias("id_count"), _count().alias("row_count"))
                  .select(F.lit("tickets_without_caller").alias("check_name"), "id_count", "row_count"))
-    parts = [
-        orphans("labels_without_customer", lab, cust_ids),
-        orphans("customers_without_label", cus, label_ids),
-        orphans("activity_without_customer", act, cust_ids),
-        orphans("activity_without_label", act, label_ids),
-        orphans("tickets_without_customer", tix, cust_ids),
-        anonymous,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
+    out = anonymous
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -168,7 +178,7 @@ def card_type_cleanup(customers: DataFrame) -> DataFrame:
 def ticket_reason_cleanup(tickets: DataFrame) -> DataFrame:
     """Tickets per normalised reason code; free-text notes and missing reasons
     get their own codes."""
-    t = distinct_tickets(tickets)
+    t = distinct_tickets(tickets, "reason", "resolved")
     return t.groupBy(reason_code("reason").alias("reason_code")).agg(
         _count().alias("tickets"),
         F.sum(F.when(F.col("resolved") == 1, 1).otherwise(0)).cast("long").alias("resolved_tickets"),

@@ -15,7 +15,7 @@ SURGE_TICKETS = 3
 
 def daily_reason_counts(tickets: DataFrame) -> DataFrame:
     """Distinct tickets and resolved tickets per UTC day and reason code."""
-    t = distinct_tickets(tickets)
+    t = distinct_tickets(tickets, "opened_at", "reason", "resolved")
     return t.groupBy(utc_date("opened_at").alias("ticket_day"), reason_code("reason").alias("reason_code")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum(F.when(F.col("resolved") == 1, 1).otherwise(0)).cast("long").alias("resolved_tickets"))
@@ -32,7 +32,7 @@ def surge_alerts(tickets: DataFrame, days: int = SURGE_DAYS, threshold: int = SU
     partition thus holds at most two buckets of one caller.
     """
     span = days * MICROS_PER_DAY
-    t = (distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()))
+    t = (distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "opened_at")
          .select("customer_id", "ticket_id", "opened_at", F.unix_micros("opened_at").alias("_us")))
     t = t.withColumn("_bucket", F.floor(F.col("_us") / F.lit(span)).cast("long"))
     home = t.withColumn("_home", F.lit(True))

@@ -124,15 +124,12 @@ def churner_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    ca = _ca(spark, data_dir)
-    return A.customer_360(T.customers(spark, data_dir), T.churn_labels(spark, data_dir), ca,
-                          T.support_tickets(spark, data_dir), A.risk_segments(ca))
+    return A.customer_360(T.customers(spark, data_dir), T.churn_labels(spark, data_dir), _ca(spark, data_dir),
+                          T.support_tickets(spark, data_dir))
 
 
 def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    ca = _ca(spark, data_dir)
-    return A.retention_target_list(ca, T.churn_labels(spark, data_dir), A.risk_segments(ca),
-                                   A.declining_spend_flags(ca))
+    return A.retention_target_list(_ca(spark, data_dir), T.churn_labels(spark, data_dir))
 
 
 def longest_decline_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,9 +166,9 @@ def _ticket_stream(spark: SparkSession, feed: str, state: str, max_files: int |
     seen = f"{state}/tickets"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["ticket_id"]).persist()
+        fresh = batch.distinct().persist()
         prev = read_latest(spark, seen)
-        merged = fresh if prev is None else prev.unionByName(fresh).dropDuplicates(["ticket_id"])
+        merged = fresh if prev is None else prev.unionByName(fresh).distinct()
         write_snapshot(merged, seen)
         derive(read_latest(spark, seen), fresh)
         fresh.unpersist()
