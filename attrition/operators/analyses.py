@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from attrition.functions.exact import pct, round_mean, round_ratio
 from attrition.functions.text import canonical_card_type, canonical_state, strip_lower
 from attrition.functions.dates import utc_month_start, whole_months_between
+from attrition.operators.joins import join_lookup
 from attrition.operators.windows import by_month, newest_first_rank
 
 HIGH_RISK = "HIGH_RISK"
@@ -108,16 +109,21 @@ def risk_segments(ca: DataFrame, months: int = 3, high: int = 500, medium: int =
 def ticket_reason_mix(tickets: DataFrame, labels: DataFrame) -> DataFrame:
     """Ticket reasons of churned versus retained customers, with each reason's
     share of the class's tickets.  Reasons are compared trimmed and
-    lower-cased; unlabelled or anonymous tickets drop out."""
+    lower-cased; unlabelled or anonymous tickets drop out.
+
+    Tickets are counted per (caller, reason) before the label join, so a
+    caller who opens a large share of all tickets reaches the join as a few
+    pre-aggregated rows rather than as one hot key.
+    """
     t = (distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "reason")
          .select("customer_id", strip_lower("reason").alias("reason")))
-    joined = t.join(labels.select("customer_id", "is_churned"), "customer_id", "inner")
+    per_caller = t.groupBy("customer_id", "reason").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_caller.join(labels.select("customer_id", "is_churned"), "customer_id", "inner")
     # Materialised once: the class totals below read the counts, not the tickets again.
-    counts = (joined.groupBy("is_churned", "reason").agg(F.count(F.lit(1)).alias("ticket_count"))
+    counts = (joined.groupBy("is_churned", "reason").agg(F.sum("_n").cast("long").alias("ticket_count"))
               .checkpoint(eager=True))
-    # One row per class: a bounded table, joined back by broadcast.
     totals = counts.groupBy("is_churned").agg(F.sum("ticket_count").alias("_class_total"))
-    return (counts.join(F.broadcast(totals), "is_churned")
+    return (join_lookup(counts, totals, "is_churned")
             .withColumn("pct_of_tickets", pct("ticket_count", "_class_total"))
             .drop("_class_total"))
 
@@ -280,15 +286,25 @@ def rfm_segment_distribution(rfm: DataFrame) -> DataFrame:
 
 
 def ticket_volume_by_month_and_class(tickets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Monthly tickets, callers and resolution rate of churned versus retained callers."""
+    """Monthly tickets, callers and resolution rate of churned versus retained callers.
+
+    Tickets are first reduced to one row per (caller, month), so a caller
+    with a large share of all tickets is a handful of rows at the label join,
+    and distinct callers are simply those rows counted.
+    """
     t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "opened_at", "resolved")
-    joined = t.join(labels.select("customer_id", "is_churned"), "customer_id", "inner")
-    grouped = joined.groupBy("is_churned", utc_month_start("opened_at").alias("ticket_month")).agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.countDistinct("customer_id").alias("callers"),
+    per_caller = t.groupBy("customer_id", utc_month_start("opened_at").alias("ticket_month")).agg(
+        F.count(F.lit(1)).alias("_tickets"),
         F.sum(F.when(F.col("resolved") == 1, 1).otherwise(0)).alias("_resolved"),
         F.count("resolved").alias("_known"),
     )
+    joined = per_caller.join(labels.select("customer_id", "is_churned"), "customer_id", "inner")
+    grouped = joined.groupBy("is_churned", "ticket_month").agg(
+        F.sum("_tickets").cast("long").alias("tickets"),
+        F.count(F.lit(1)).alias("callers"),
+        F.sum("_resolved").alias("_resolved"),
+        F.sum("_known").alias("_known"),
+    )
     return (grouped.withColumn("resolved_pct", pct("_resolved", "_known"))
             .drop("_resolved", "_known"))
 

@@ -104,9 +104,8 @@ def heavy_activity_accounts(raw: DataFrame, min_share: float = 0.00075) -> DataF
     0.05% an ordinary account never reaches and the 0.1% a heavy one always
     does.
     """
+    total = raw.select("customer_id").count()
     per = raw.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
-    total = raw.agg(F.count(F.lit(1)).alias("_total"))
-    joined = per.crossJoin(F.broadcast(total))  # a single-row total
-    share = F.col("_rows") / F.col("_total")
-    return (joined.filter(share >= min_share)
+    share = F.col("_rows") / F.lit(float(max(total, 1)))
+    return (per.filter(share >= min_share)
             .select("customer_id", share.alias("share"), F.col("_rows").cast("long").alias("rows_estimate")))

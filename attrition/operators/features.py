@@ -131,19 +131,24 @@ def feature_table_validation(features: DataFrame, cap: float = 5.0) -> DataFrame
     any_null = F.lit(False)
     for c in NUMERIC_FEATURES:
         any_null = any_null | F.col(c).isNull()
-    dup = features.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    dup_rows = dup.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("v"))
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
-    row_rules = features.agg(
-        count_if(F.col("is_churned").isNull()).alias("null_label"),
-        count_if(any_null).alias("null_numeric_feature"),
-        count_if((F.col("spend_trend_ratio") > cap) | (F.col("txn_trend_ratio") > cap)).alias("ratio_above_cap"),
-        count_if(F.col("total_spend_last_6m") < 0).alias("negative_spend_window"),
-        count_if(F.col("age").isNull() & F.col("card_type").isNull() & F.col("home_state").isNull())
-        .alias("no_customer_record"),
-    ).crossJoin(dup_rows.select(F.coalesce("v", F.lit(0)).cast("long").alias("duplicate_customer")))
+    row_tests = {
+        "null_label": F.col("is_churned").isNull(),
+        "null_numeric_feature": any_null,
+        "ratio_above_cap": (F.col("spend_trend_ratio") > cap) | (F.col("txn_trend_ratio") > cap),
+        "negative_spend_window": F.col("total_spend_last_6m") < 0,
+        "no_customer_record": F.col("age").isNull() & F.col("card_type").isNull() & F.col("home_state").isNull(),
+    }
+    # Row rules are counted per customer first, so the duplicate-key rule
+    # comes out of the same two-level aggregate instead of a second pass.
+    per_key = features.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[count_if(t).alias(r) for r, t in row_tests.items()])
+    row_rules = per_key.agg(
+        *[F.sum(r).alias(r) for r in row_tests],
+        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).cast("long").alias("duplicate_customer"),
+    )
     stacked = F.expr("stack(6, " + ", ".join(f"'{r}', {r}" for r in VALIDATION_RULES) + ") as (rule, violations)")
     return row_rules.select(stacked).select("rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.operators.features import NUMERIC_FEATURES
+from attrition.operators.joins import join_lookup
 
 # Trend ratios are capped above at this value before modelling.
 RATIO_CAP = 5.0
@@ -115,24 +116,27 @@ def class_weights(matrix: DataFrame) -> DataFrame:
 
 def with_weights(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Attach the class weight; the weight table has one row per class."""
-    return rows.join(F.broadcast(weights.select("label", "weight")), "label", "left")
+    return join_lookup(rows, weights.select("label", "weight"), "label", "left")
 
 
 def standardize(rows: DataFrame, stats: DataFrame, enc: Encoding) -> DataFrame:
     """Adds ``z``: (x - mean) / std per position, std 0 treated as 1.
 
-    The statistics are one row (two numbers per feature), cross-joined by
-    broadcast, so the transform is a projection.
+    The statistics are model parameters -- two numbers per feature, one row
+    per feature position -- so they are read once and applied as literals:
+    the transform is a plain projection with no join.
     """
-    wide = stats.agg(*[F.first(F.when(F.col("position") == i + 1, F.col("mean")), True).alias(f"m{i}")
-                       for i in range(enc.size)],
-                     *[F.first(F.when(F.col("position") == i + 1, F.col("std")), True).alias(f"s{i}")
-                       for i in range(enc.size)])
-    joined = rows.crossJoin(F.broadcast(wide))
-    z = [(F.col("features")[i] - F.col(f"m{i}"))
-         / F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")) for i in range(enc.size)]
-    return joined.withColumn("z", F.array(*z)).drop(*[f"m{i}" for i in range(enc.size)],
-                                                    *[f"s{i}" for i in range(enc.size)])
+    by_pos = {r["position"]: (r["mean"], r["std"])
+              for r in stats.select("position", "mean", "std").limit(enc.size + 1).collect()}
+    if sorted(by_pos) != list(range(1, enc.size + 1)):
+        raise ValueError("scaling statistics do not match the feature layout")
+    z = []
+    for i in range(enc.size):
+        mean, std = by_pos[i + 1]
+        if mean is None:
+            raise ValueError(f"no training statistics for feature {enc.names[i]}")
+        z.append((F.col("features")[i] - F.lit(float(mean))) / F.lit(float(std) if std else 1.0))
+    return rows.withColumn("z", F.array(*z))
 
 
 def fit_logistic(train_z: DataFrame, total_weight: float, C: float = 1.0,

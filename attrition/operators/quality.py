@@ -39,15 +39,18 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def activity_resend_count(raw: DataFrame) -> DataFrame:
     """Stored rows, distinct rows, resent copies and rows sent more than once."""
     groups = raw.groupBy(*raw.columns).agg(_count().alias("_n"))
-    return groups.agg(
-        F.sum("_n").cast("long").alias("total_rows"),
+    totals = groups.agg(
+        F.sum("_n").alias("_total"),
         _count().alias("distinct_rows"),
-    ).select(
-        F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
+        F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)).alias("_keys"),
+    )
+    total = F.coalesce("_total", F.lit(0)).cast("long")
+    return totals.select(
+        total.alias("total_rows"),
         "distinct_rows",
-        (F.coalesce("total_rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("resent_rows"),
-    ).crossJoin(groups.agg(F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)).alias("k"))
-                .select(F.coalesce("k", F.lit(0)).cast("long").alias("keys_with_resends")))
+        (total - F.col("distinct_rows")).cast("long").alias("resent_rows"),
+        F.coalesce("_keys", F.lit(0)).cast("long").alias("keys_with_resends"),
+    )
 
 
 def activity_restatement_report(raw: DataFrame) -> DataFrame:
