@@ -17,7 +17,7 @@ from attrition.functions.dates import month_end_micros, whole_days_between
 from attrition.functions.exact import round_ratio
 from attrition.functions.text import canonical_card_type, reason_code
 from attrition.operators.analyses import distinct_tickets
-from attrition.sources.activity import keyed_feed, parse_month
+from attrition.sources.activity import keyed_feed, load_order, parse_month
 
 SUSPENSE_ACCOUNT = 7099999999999
 
@@ -57,14 +57,15 @@ def activity_restatement_report(raw: DataFrame) -> DataFrame:
     """Per month: keys loaded, keys restated (two or more distinct rows) and
     the net spend change restatements made (current minus first load)."""
     keyed = keyed_feed(raw).distinct()
-    first = F.min(F.struct(F.unix_micros("loaded_at").alias("t"), F.col("month_text").alias("x"),
-                           F.col("total_spend").alias("s")))
-    current = F.min(F.struct((-F.unix_micros("loaded_at")).alias("t"), F.col("month_text").alias("x"),
-                             F.col("total_spend").alias("s")))
+    # First load: earliest load time, then smallest text; current load: latest
+    # load time, then smallest text.  Both are fixed-width max_by/min_by
+    # aggregates, so this runs as a hash aggregate without sorting the feed.
+    first = F.min_by("total_spend", load_order(prefer_short=False))
+    current = F.max_by("total_spend", load_order(prefer_short=True))
     per_key = keyed.groupBy("customer_id", "month").agg(
         _count().alias("_rows"), first.alias("_first"), current.alias("_current"))
     restated = F.col("_rows") >= 2
-    delta = F.when(restated, F.col("_current.s") - F.col("_first.s"))
+    delta = F.when(restated, F.col("_current") - F.col("_first"))
     return per_key.groupBy(F.col("month").alias("activity_month")).agg(
         _count().alias("valid_keys"),
         F.sum(F.when(restated, 1).otherwise(0)).cast("long").alias("restated_keys"),

@@ -75,21 +75,45 @@ def keyed_feed(raw: DataFrame) -> DataFrame:
                     *VALUE_COLUMNS))
 
 
+def load_order(loaded_at="loaded_at", month_text="month_text", prefer_short: bool = True) -> Column:
+    """One long that orders a key's rows by load time, then by month text.
+
+    A readable month has exactly two spellings -- ``yyyy-MM-dd``, and
+    ``yyyy-MM`` for day 1 -- so the text tie-break is a single bit next to
+    the load time in microseconds.  With ``prefer_short`` the ``yyyy-MM``
+    spelling (the smaller text) gets the higher bit, so the largest value is
+    the latest load and, among equal load times, the smallest text.
+    """
+    t = F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at
+    short = F.length(month_text) == 7
+    bit = F.when(short if prefer_short else ~short, 1).otherwise(0)
+    return F.unix_micros(t) * 2 + bit
+
+
+def month_text_of(month="month", order="_order") -> Column:
+    """The winning row's month text, recovered from its date and order bit."""
+    short = (F.col(order) % 2) == 1
+    return F.when(short, F.date_format(month, "yyyy-MM")).otherwise(F.date_format(month, "yyyy-MM-dd"))
+
+
 def merge_keyed(keyed: DataFrame) -> DataFrame:
     """Reduce keyed rows to one winner per (customer_id, month).
 
     The winner has the latest ``loaded_at``; among rows loaded at the same
-    instant the smallest month text wins.  Keeping ``month_text`` in the
-    output lets a later incremental merge apply the same rule.
+    instant the smallest month text wins (rows equal in key, text and load
+    time are copies, so any of them is the winner).  Each value is taken
+    with ``max_by`` on one long ordering key: every aggregation buffer is
+    fixed-width, so Spark runs a hash aggregate with map-side combining and
+    no sort, and a key with very many rows -- the suspense account -- is
+    collapsed before the shuffle.  Keeping ``month_text`` in the output lets
+    a later incremental merge apply the same rule.
     """
-    winner = F.min(F.struct(
-        (-F.unix_micros("loaded_at")).alias("neg_loaded"),
-        F.col("month_text").alias("month_text"),
-        *[F.col(c).alias(c) for c in VALUE_COLUMNS],
-    )).alias("w")
-    return (keyed.groupBy("customer_id", "month").agg(winner)
-            .select("customer_id", "month", F.col("w.month_text").alias("month_text"),
-                    *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS]))
+    order = load_order()
+    merged = keyed.groupBy("customer_id", "month").agg(
+        F.max(order).alias("_order"),
+        *[F.max_by(c, order).alias(c) for c in VALUE_COLUMNS],
+    )
+    return merged.select("customer_id", "month", month_text_of().alias("month_text"), *VALUE_COLUMNS)
 
 
 def as_current(merged: DataFrame) -> DataFrame:

@@ -43,3 +43,28 @@ def test_merge_order_and_reruns_do_not_matter(spark, tmp_path):
         for k in order:
             table.merge(parts[k])
         assert spark_rows(table.read()) == expected
+
+
+def test_merge_keeps_the_winning_month_text(spark):
+    from attrition.sources.activity import keyed_feed, merge_keyed
+    got = {(r["customer_id"], str(r["month"])): (r["month_text"], r["total_spend"])
+           for r in merge_keyed(keyed_feed(feed(spark))).collect()}
+    assert got == {(1, "2025-01-01"): ("2025-01", Decimal("11.00")),
+                   (1, "2025-02-01"): ("2025-02-01", Decimal("20.00")),
+                   (2, "2025-03-01"): ("2025-03", None)}
+
+
+def test_restatement_report_takes_first_and_current_loads(spark):
+    from attrition.operators.quality import activity_restatement_report
+    t0 = dt.datetime(2025, 2, 3)
+    rows = [
+        (1, "2025-01", Decimal("7.00"), 1, 0, 0, 0, t0),                              # first load: short text wins the tie
+        (1, "2025-01-01", Decimal("8.00"), 1, 0, 0, 0, t0),
+        (1, "2025-01-01", Decimal("30.00"), 1, 0, 0, 0, t0 + dt.timedelta(days=9)),   # current load
+        (1, "2025-01", Decimal("25.00"), 1, 0, 0, 0, t0 + dt.timedelta(days=5)),
+        (2, "2025-01-01", Decimal("4.00"), 1, 0, 0, 0, t0),                           # loaded once
+        (2, "2025-01-01", Decimal("4.00"), 1, 0, 0, 0, t0),                           # resend only
+    ]
+    got = activity_restatement_report(spark.createDataFrame(rows, schemas.MONTHLY_ACTIVITY)).collect()
+    assert [(str(r["activity_month"]), r["valid_keys"], r["restated_keys"], r["spend_delta"]) for r in got] == [
+        ("2025-01-01", 2, 1, Decimal("23.00"))]
