@@ -43,21 +43,35 @@ class TrainingRun:
     logistic: object
     forest: object
     train_rows: int
+    _scores: DataFrame | None = None
 
     def test_scores(self) -> DataFrame:
-        """Both models' scores on every test row (model, customer_id, ...)."""
-        return self.logistic_scores().unionByName(self.forest_scores())
+        """Both models' scores on every test row (model, customer_id, ...).
+
+        Scored once per run and checkpointed (one row per test customer and
+        model): the metrics, class reports, tiers and exports all read the
+        same materialised scores instead of re-running both models.
+        """
+        if self._scores is None:
+            self._scores = self._score_both().checkpoint(eager=True)
+        return self._scores
+
+    def _score_both(self) -> DataFrame:
+        test = M.test_rows(self.matrix)
+        logistic = M.churn_probability(self.logistic, M.standardize(test, self.stats, self.enc), "z")
+        forest = M.churn_probability(self.forest, test, "features")
+        return (logistic.select(F.lit(LOGISTIC).alias("model"), *_score_columns())
+                .unionByName(forest.select(F.lit(FOREST).alias("model"), *_score_columns())))
 
     def logistic_scores(self) -> DataFrame:
-        test = M.standardize(M.test_rows(self.matrix), self.stats, self.enc)
-        scored = M.churn_probability(self.logistic, test, "z")
-        return scored.select(F.lit(LOGISTIC).alias("model"), "customer_id",
-                             F.col("label").alias("actual_churned"), "churn_probability", "predicted")
+        return self.test_scores().filter(F.col("model") == LOGISTIC)
 
     def forest_scores(self) -> DataFrame:
-        scored = M.churn_probability(self.forest, M.test_rows(self.matrix), "features")
-        return scored.select(F.lit(FOREST).alias("model"), "customer_id",
-                             F.col("label").alias("actual_churned"), "churn_probability", "predicted")
+        return self.test_scores().filter(F.col("model") == FOREST)
+
+
+def _score_columns():
+    return ["customer_id", F.col("label").alias("actual_churned"), "churn_probability", "predicted"]
 
 
 def fit(features: DataFrame) -> TrainingRun:

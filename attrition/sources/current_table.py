@@ -13,12 +13,15 @@ one.  Snapshots are partitioned by month so month-bounded readers prune.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from attrition.sources.activity import VALUE_COLUMNS, as_current, keyed_feed, merge_keyed
 from attrition.sources.storage import read_latest, write_snapshot
 
 KEYED_COLUMNS = ("customer_id", "month", "month_text") + VALUE_COLUMNS
+# A batch's distinct months go through the driver to prune partitions; beyond
+# this many (not a month-shaped batch) the merge re-aggregates the whole table.
+MAX_TOUCHED_MONTHS = 10_000
 
 
 class CurrentActivityTable:
@@ -37,10 +40,25 @@ class CurrentActivityTable:
         return None if k is None else as_current(k)
 
     def merge_keyed(self, batch_keyed: DataFrame) -> DataFrame:
-        """Merge keyed rows; returns the keys (customer_id, month) the batch touched."""
+        """Merge keyed rows; returns the keys (customer_id, month) the batch touched.
+
+        Only the months present in the batch are re-aggregated: the previous
+        snapshot's other month partitions are carried over unchanged (a
+        partition-pruned copy with no shuffle), so a batch of recent and
+        late rows shuffles a few months, not the whole history.
+        """
         existing = self.keyed()
-        combined = batch_keyed if existing is None else existing.unionByName(batch_keyed)
-        write_snapshot(merge_keyed(combined).select(*KEYED_COLUMNS), self.path, ["month"])
+        if existing is None:
+            merged = merge_keyed(batch_keyed)
+        else:
+            months = [r[0] for r in batch_keyed.select("month").distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()]
+            if len(months) > MAX_TOUCHED_MONTHS:
+                merged = merge_keyed(existing.unionByName(batch_keyed))
+            else:
+                touched = F.col("month").isin(months)
+                merged = existing.filter(~touched).unionByName(
+                    merge_keyed(existing.filter(touched).unionByName(batch_keyed)).select(*KEYED_COLUMNS))
+        write_snapshot(merged.select(*KEYED_COLUMNS), self.path, ["month"])
         return batch_keyed.select("customer_id", "month").distinct()
 
     def merge(self, raw_batch: DataFrame) -> DataFrame:
@@ -50,6 +68,3 @@ class CurrentActivityTable:
 
 def touched_customers(touched_keys: DataFrame) -> DataFrame:
     return touched_keys.select("customer_id").distinct()
-
-
-
