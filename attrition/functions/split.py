@@ -19,5 +19,16 @@ def split_draw(key="customer_id", seed: int = 42) -> Column:
     return top.cast("double") / F.lit(4294967296.0)
 
 
-def split_label(key="customer_id", train_fraction: float = 0.8, seed: int = 42) -> Column:
-    return F.when(split_draw(key, seed) <= F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test"))
+def split_label(key="customer_id", train_fraction: float = 0.8, seed: int = 42, method: str = "hash") -> Column:
+    """``train`` when the draw is at most ``train_fraction``, else ``test``.
+
+    ``method="hash"`` draws from the key (stable everywhere); ``"rand"`` uses
+    Spark's seeded ``rand``, whose draws depend on the input partitioning.
+    """
+    if method == "hash":
+        draw = split_draw(key, seed)
+    elif method == "rand":
+        draw = F.rand(seed)
+    else:
+        raise ValueError(f"unknown split method {method!r}")
+    return F.when(draw <= F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test"))

@@ -76,18 +76,19 @@ def activity_features(ca: DataFrame, window: int = 6, recent: int = 3) -> DataFr
 
 
 def customer_features(ca: DataFrame, customers: DataFrame, labels: DataFrame,
-                      train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
+                      train_fraction: float = 0.8, seed: int = 42, split_method: str = "hash") -> DataFrame:
     """The 16-column churn feature table, one row per customer with activity.
 
     Profile columns come unchanged from ``customers`` and the label from
     ``labels``; either is NULL when the customer is missing there.  The split
-    is a hash of the key, so it is the same on every run and cluster size.
+    is by default a hash of the key, so it is the same on every run and
+    cluster size; ``split_method="rand"`` uses Spark's seeded ``rand``.
     """
     feats = activity_features(ca)
     out = (feats
            .join(customers.select("customer_id", "age", "card_type", "home_state"), "customer_id", "left")
            .join(labels.select("customer_id", "is_churned"), "customer_id", "left")
-           .withColumn("dataset_split", split_label("customer_id", train_fraction, seed)))
+           .withColumn("dataset_split", split_label("customer_id", train_fraction, seed, split_method)))
     return out.select(*FEATURE_COLUMNS)
 
 

@@ -190,9 +190,10 @@ def ticket_reason_cleanup(tickets: DataFrame) -> DataFrame:
     )
 
 
-def activity_preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """A handful of stored rows, as stored."""
-    return raw.limit(n)
+def activity_preview(raw: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
+    """A handful of stored rows, as stored; the first ``n`` in ``order_by``
+    when given (a top-n sort), else whichever rows are read first."""
+    return (raw.orderBy(*order_by) if order_by else raw).limit(n)
 
 
 def describe_columns(df: DataFrame) -> DataFrame:

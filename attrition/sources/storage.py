@@ -68,8 +68,10 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return done[-1] if done else None
 
 
-def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next snapshot of ``table``; returns its path."""
+def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                   fmt: str = "parquet") -> str:
+    """Write ``df`` as the next snapshot of ``table`` in file format ``fmt``;
+    returns its path."""
     spark = df.sparkSession
     versions = _list_versions(spark, table)
     nxt = (versions[-1][0] + 1) if versions else 1
@@ -77,7 +79,7 @@ def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = N
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
     return path
 
 

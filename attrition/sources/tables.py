@@ -59,5 +59,26 @@ def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "support_tickets")
 
 
+def use_namespace(spark: SparkSession, catalog: str | None = None, database: str | None = None) -> None:
+    """Select the session's current catalog and database, so unqualified
+    table names resolve there (the catalog API, not SQL ``USE``)."""
+    if catalog:
+        spark.catalog.setCurrentCatalog(catalog)
+    if database:
+        spark.catalog.setCurrentDatabase(database)
+
+
+def load_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
+    """Scan a table registered in the session catalog, optionally qualified by
+    ``namespace`` (``database`` or ``catalog.database``).  Known input tables
+    are returned with their declared columns and types, so a catalog table
+    and a Parquet folder feed the same jobs."""
+    df = spark.table(f"{namespace}.{name}" if namespace else name)
+    schema = schemas.BY_NAME.get(name)
+    if schema is None:
+        return df
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
