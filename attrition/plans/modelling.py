@@ -117,19 +117,25 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
 
 # Query jobs --------------------------------------------------------------------
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows, checkpointed: the card levels and the design matrix
+    both read them, so they are computed once."""
+    return features_in_plan(spark, data_dir).checkpoint(eager=True)
+
+
 def model_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = features_in_plan(spark, data_dir)
+    feats = _features(spark, data_dir)
     return M.design_matrix(feats, M.card_levels(feats))
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = features_in_plan(spark, data_dir)
+    feats = _features(spark, data_dir)
     enc = M.card_levels(feats)
     return M.scaling_stats(M.design_matrix(feats, enc), enc)
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = features_in_plan(spark, data_dir)
+    feats = _features(spark, data_dir)
     return M.class_weights(M.design_matrix(feats, M.card_levels(feats)))
 
 
