@@ -224,11 +224,28 @@ def approx_median_spend_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 # The full SQL analysis set ------------------------------------------------------
 
-ANALYSIS_SET = (
-    "table_row_counts", "churn_distribution", "activity_preview", "activity_schema",
-    "mom_spend_change", "declining_spend_flags", "rfm_scores", "risk_segments", "ticket_reason_mix",
-    "spend_trajectory", "churn_rate_by_card_type", "third_top_spender_by_card_type",
-)
+def analysis_set(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The profiling reports and eight behavioural analyses, as DataFrames.
+
+    Current activity is derived once and checkpointed, so the six analyses
+    that read it share one pass over the raw feed instead of six.
+    """
+    t = T.load_tables(spark, data_dir)
+    ca = current_activity(T.monthly_activity(spark, data_dir)).checkpoint(eager=True)
+    return {
+        "table_row_counts": Q.table_row_counts(t),
+        "churn_distribution": A.churn_distribution(t["customers"]),
+        "activity_preview": Q.activity_preview(t["monthly_activity"]),
+        "activity_schema": Q.describe_columns(t["monthly_activity"]),
+        "mom_spend_change": A.mom_spend_change(ca),
+        "declining_spend_flags": A.declining_spend_flags(ca),
+        "rfm_scores": R.rfm_scores(ca, AS_OF),
+        "risk_segments": A.risk_segments(ca),
+        "ticket_reason_mix": A.ticket_reason_mix(t["support_tickets"], t["churn_labels"]),
+        "spend_trajectory": A.spend_trajectory(ca, t["churn_labels"]),
+        "churn_rate_by_card_type": A.churn_rate_by_card_type(t["customers"]),
+        "third_top_spender_by_card_type": A.nth_top_spenders(t["customers"], ca, 3),
+    }
 
 
 def write_analysis_set(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
@@ -236,8 +253,8 @@ def write_analysis_set(spark: SparkSession, data_dir: str, out_root: str) -> Dat
     table under ``out_root``; returns (analysis, path, rows) read back."""
     from attrition.sources.sinks import save_table
     rows = []
-    for name in ANALYSIS_SET:
-        path, n = save_table(globals()[name](spark, data_dir), f"{out_root}/{name}")
+    for name, df in analysis_set(spark, data_dir).items():
+        path, n = save_table(df, f"{out_root}/{name}")
         rows.append((name, path, n))
     return spark.createDataFrame(rows, "analysis string, path string, rows long")
 
