@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file reads the four input tables as views named
 ``customers``, ``churn_labels``, ``monthly_activity`` and ``support_tickets``
