@@ -192,6 +192,12 @@ def tier_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.tier_churn_rate(churn_risk_scoring(spark, data_dir))
 
 
+def churn_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn against mean forest probability per probability decile
+    of the test split, to check that the tier thresholds mean what they say."""
+    return E.calibration_by_decile(train_models(spark, data_dir).forest_scores())
+
+
 def rule_segment_vs_model_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     ca = current_activity(T.monthly_activity(spark, data_dir))
     return E.rule_segment_vs_model_tier(churn_risk_scoring(spark, data_dir), A.risk_segments(ca))

@@ -123,3 +123,23 @@ def test_tier_boundaries(spark):
     df = spark.createDataFrame([(p,) for p in (0.2999, 0.3, 0.5999, 0.6)], "p double")
     got = [r[0] for r in df.select(E.risk_tier("p")).collect()]
     assert got == [E.LOW_TIER, E.MEDIUM_TIER, E.MEDIUM_TIER, E.HIGH_TIER]
+
+
+def test_calibration_bins_match_brute_force(spark):
+    # (customer_id, actual_churned, churn_probability): boundaries, the top value and a missing score
+    rows = [(1, 0, 0.0), (2, 0, 0.05), (3, 1, 0.1), (4, 0, 0.1999), (5, 1, 0.2), (6, 1, 0.95),
+            (7, 1, 1.0), (8, 0, 0.999), (9, 1, None), (10, 0, 0.55), (11, 1, 0.55)]
+    scores = spark.createDataFrame(rows, "customer_id long, actual_churned int, churn_probability double")
+    got = {r["probability_decile"]: (r["customers"], r["churned"], round(r["mean_probability"], 9),
+                                     round(r["observed_churn_rate"], 9))
+           for r in E.calibration_by_decile(scores).collect()}
+    expected = {}
+    for _cid, y, p in rows:
+        if p is None:
+            continue
+        k = min(int(p * 10) + 1, 10)
+        expected.setdefault(k, []).append((y, p))
+    expected = {k: (len(v), sum(y for y, _ in v), round(sum(p for _, p in v) / len(v), 9),
+                    round(sum(y for y, _ in v) / len(v), 9)) for k, v in expected.items()}
+    assert got == expected
+    assert sorted(got) == [1, 2, 3, 6, 10]
