@@ -25,26 +25,39 @@ def surge_alerts(tickets: DataFrame, days: int = SURGE_DAYS, threshold: int = SU
     """First ticket per caller that is at least the ``threshold``-th within ``days``.
 
     A ticket at t triggers when the caller has ``threshold`` or more distinct
-    tickets opened in (t - days, t].  To keep a very active caller from
-    becoming one huge window partition, time is cut into ``days``-long
-    buckets: each ticket is evaluated in its own bucket, next to a copy of the
-    previous bucket's tickets, which covers every window it needs.  A window
-    partition thus holds at most two buckets of one caller.
+    tickets opened in (t - days, t]; the alert is the caller's earliest
+    trigger, with that window's ticket count.
+
+    Time is cut into ``days``-long buckets, and tickets at one instant are
+    one weighted row.  A bucket holding ``threshold`` tickets always
+    triggers within its first ``threshold`` instants (all of them lie within
+    one window of each other).  So the caller's first alert falls in the
+    first ``threshold`` instants of its bucket, and the bucket before it
+    holds fewer than ``threshold`` tickets -- at most ``threshold - 1``
+    instants, which are also its last ones.  Keeping only those rows per
+    (caller, bucket) is therefore exact for the first alert, and both cuts
+    are row-number limits that Spark applies before the shuffle: a window
+    partition holds at most ``2 * threshold - 1`` rows however many tickets
+    one caller opens.
     """
     span = days * MICROS_PER_DAY
-    t = (distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "opened_at")
-         .select("customer_id", "ticket_id", "opened_at", F.unix_micros("opened_at").alias("_us")))
-    t = t.withColumn("_bucket", F.floor(F.col("_us") / F.lit(span)).cast("long"))
-    home = t.withColumn("_home", F.lit(True))
-    spill = t.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_home", F.lit(False))
-    both = home.unionByName(spill)
-    w = (Window.partitionBy("customer_id", "_bucket").orderBy("_us")
-         .rangeBetween(-(span - 1), Window.currentRow))
-    counted = both.withColumn("_n", F.count(F.lit(1)).over(w)).filter(F.col("_home"))
+    t = distinct_tickets(tickets.filter(F.col("customer_id").isNotNull()), "customer_id", "opened_at")
+    instants = (t.groupBy("customer_id", F.unix_micros("opened_at").alias("_us"))
+                .agg(F.count(F.lit(1)).alias("_c"), F.max("opened_at").alias("opened_at"))
+                .withColumn("_bucket", F.floor(F.col("_us") / F.lit(span)).cast("long")))
+    per_bucket = Window.partitionBy("customer_id", "_bucket")
+    first = (instants.withColumn("_r", F.row_number().over(per_bucket.orderBy(F.col("_us").asc())))
+             .filter(F.col("_r") <= threshold).drop("_r").withColumn("_home", F.lit(True)))
+    last = (instants.withColumn("_r", F.row_number().over(per_bucket.orderBy(F.col("_us").desc())))
+            .filter(F.col("_r") <= threshold - 1).drop("_r")
+            .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_home", F.lit(False)))
+    w = per_bucket.orderBy("_us").rangeBetween(-(span - 1), Window.currentRow)
+    counted = first.unionByName(last).withColumn("_n", F.sum("_c").over(w)).filter(F.col("_home"))
     triggers = counted.filter(F.col("_n") >= threshold)
-    first = triggers.groupBy("customer_id").agg(F.min(F.struct("_us", "opened_at", "_n")).alias("_f"))
-    return first.select("customer_id", F.col("_f.opened_at").alias("alert_at"),
-                        F.col("_f._n").cast("long").alias("tickets_in_window"))
+    found = triggers.groupBy("customer_id").agg(
+        F.min_by("opened_at", "_us").alias("alert_at"),
+        F.min_by("_n", "_us").alias("_n"))
+    return found.select("customer_id", "alert_at", F.col("_n").cast("long").alias("tickets_in_window"))
 
 
 def monthly_spend_cutoff(keyed_on_time: DataFrame, late_rows: DataFrame) -> DataFrame:

@@ -122,3 +122,41 @@ def test_surge_alerts(spark):
     got = {r["customer_id"]: (r["alert_at"], r["tickets_in_window"]) for r in TK.surge_alerts(df).collect()}
     assert got == brute_alerts(tickets)
     assert got[500] == (base + dt.timedelta(days=31), 3)
+
+
+def test_surge_alerts_with_a_hot_caller(spark):
+    # made-up tickets: caller 1 opens most tickets, with bursts, same-instant ties and bucket edges
+    rnd = random.Random(11)
+    base = dt.datetime(2025, 1, 1)
+    tickets, tid = [], 0
+    for _ in range(600):
+        tid += 1
+        tickets.append((tid, 1, base + dt.timedelta(days=rnd.randint(0, 400), hours=rnd.choice([0, 0, 5])),
+                        "billing", 0))
+    for cid in range(2, 30):
+        for _ in range(rnd.randint(1, 4)):
+            tid += 1
+            tickets.append((tid, cid, base + dt.timedelta(days=rnd.randint(0, 120)), "fees", 1))
+    # two tickets at one instant late in a bucket, then one early in the next bucket
+    edge = dt.datetime(1970, 1, 1) + dt.timedelta(days=30 * 675 + 29)
+    tickets += [(9101, 40, edge, "fees", 1), (9102, 40, edge, "fees", 1),
+                (9103, 40, edge + dt.timedelta(days=2), "fees", 1)]
+    df = spark.createDataFrame(tickets, schemas.SUPPORT_TICKETS)
+    got = {r["customer_id"]: (r["alert_at"], r["tickets_in_window"]) for r in TK.surge_alerts(df).collect()}
+    assert got == brute_alerts(tickets)
+    assert got[40] == (edge + dt.timedelta(days=2), 3)
+
+
+def test_surge_alerts_random_histories(spark):
+    for seed in range(4):
+        rnd = random.Random(100 + seed)
+        base = dt.datetime(2025, 3, 1)
+        tickets, tid = [], 0
+        for cid in range(1, 25):
+            for _ in range(rnd.randint(0, 12)):
+                tid += 1
+                tickets.append((tid, cid, base + dt.timedelta(days=rnd.randint(0, 150),
+                                                              seconds=rnd.choice([0, 0, 1, 86399])), "fees", 1))
+        df = spark.createDataFrame(tickets, schemas.SUPPORT_TICKETS)
+        got = {r["customer_id"]: (r["alert_at"], r["tickets_in_window"]) for r in TK.surge_alerts(df).collect()}
+        assert got == brute_alerts(tickets), seed
