@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 from attrition.operators.windows import by_month, running, whole_customer
 
+# Orders (length, end month) pairs as one long: the length, then the end
+# month's day number (offset to stay positive for any realistic date).
+_DAY_SPAN = 10_000_000
+_DAY_OFFSET = 5_000_000
+
+
+def _length_then_end(length="_len", end="_end"):
+    return (F.col(length).cast("long") * F.lit(_DAY_SPAN)
+            + F.unix_date(F.col(end)).cast("long") + F.lit(_DAY_OFFSET))
+
 
 def longest_decline_run(ca: DataFrame) -> DataFrame:
     """Longest run of rows with strictly falling spend, and the month it ends.
@@ -29,12 +39,13 @@ def longest_decline_run(ca: DataFrame) -> DataFrame:
     runs = (labelled.filter(spend.isNotNull())
             .groupBy("customer_id", "_run")
             .agg(F.count(F.lit(1)).alias("_len"), F.max("activity_month").alias("_end")))
-    best = runs.groupBy("customer_id").agg(F.max(F.struct("_len", "_end")).alias("_b"))
+    best = runs.groupBy("customer_id").agg(
+        F.max("_len").alias("_len"), F.max_by("_end", _length_then_end()).alias("_end"))
     customers = ca.select("customer_id").distinct()
     return (customers.join(best, "customer_id", "left")
             .select("customer_id",
-                    F.coalesce(F.col("_b._len"), F.lit(0)).cast("int").alias("longest_run"),
-                    F.col("_b._end").alias("run_end_month")))
+                    F.coalesce(F.col("_len"), F.lit(0)).cast("int").alias("longest_run"),
+                    F.col("_end").alias("run_end_month")))
 
 
 def late_payment_streaks(ca: DataFrame) -> DataFrame:
@@ -50,11 +61,14 @@ def late_payment_streaks(ca: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("_len"),
                     F.min("activity_month").alias("_start"),
                     F.max("activity_month").alias("_end")))
+    best = _length_then_end()
     return streaks.groupBy("customer_id").agg(
-        F.max(F.struct("_len", "_end", "_start")).alias("_b"),
+        F.max("_len").alias("_best_len"),
+        F.max_by("_start", best).alias("_best_start"),
+        F.max_by("_end", best).alias("_best_end"),
         F.sum("_len").cast("long").alias("late_rows"),
-    ).select("customer_id", F.col("_b._len").cast("int").alias("longest_streak"),
-             F.col("_b._start").alias("streak_start"), F.col("_b._end").alias("streak_end"),
+    ).select("customer_id", F.col("_best_len").cast("int").alias("longest_streak"),
+             F.col("_best_start").alias("streak_start"), F.col("_best_end").alias("streak_end"),
              "late_rows")
 
 
