@@ -9,12 +9,12 @@ aggregates joined back together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exact import pct, round_double_mean
 from attrition.functions.split import split_label
-from attrition.operators.windows import newest_first_rank
+from attrition.operators.windows import by_month, newest_first_rank
 
 FEATURE_COLUMNS = (
     "customer_id", "avg_spend_last_6m", "total_spend_last_6m", "avg_txn_count_last_6m",
@@ -75,6 +75,45 @@ def activity_features(ca: DataFrame, window: int = 6, recent: int = 3) -> DataFr
             .drop("_spend_recent", "_spend_prior", "_txn_recent", "_txn_prior"))
 
 
+def rolling_activity_features(ca: DataFrame, window: int = 6, recent: int = 3) -> DataFrame:
+    """``activity_features`` as of every activity row: one row per
+    (customer_id, activity_month) computed from that row and the
+    ``window - 1`` rows before it.
+
+    Row frames over one per-customer window replace the newest-first ranks:
+    the current row and the ``recent - 1`` before it are the recent part,
+    the rows before those the prior part.  A customer's latest row therefore
+    has exactly the values of the feature table, and every earlier row the
+    values the feature table had when that month was the latest.
+    """
+    order = by_month()
+    w_all = order.rowsBetween(-(window - 1), Window.currentRow)
+    w_recent = order.rowsBetween(-(recent - 1), Window.currentRow)
+    w_prior = order.rowsBetween(-(window - 1), -recent)
+
+    def mean_over(c, w):
+        return F.sum(c).over(w).cast("double") / F.count(c).over(w)
+
+    rows = ca.select(
+        "customer_id", "activity_month",
+        mean_over("total_spend", w_all).alias("avg_spend_last_6m"),
+        F.sum("total_spend").over(w_all).cast("double").alias("total_spend_last_6m"),
+        mean_over("transaction_count", w_all).alias("avg_txn_count_last_6m"),
+        F.sum("customer_support_calls").over(w_all).cast("long").alias("total_support_calls_last_6m"),
+        F.sum("rewards_redeemed_flag").over(w_all).cast("long").alias("rewards_redemptions_last_6m"),
+        F.sum("late_payment_flag").over(w_all).cast("long").alias("late_payments_last_6m"),
+        F.count(F.lit(1)).over(w_all).alias("months_of_data_available"),
+        mean_over("total_spend", w_recent).alias("_spend_recent"),
+        mean_over("total_spend", w_prior).alias("_spend_prior"),
+        mean_over("transaction_count", w_recent).alias("_txn_recent"),
+        mean_over("transaction_count", w_prior).alias("_txn_prior"),
+    )
+    return (rows.withColumn("spend_trend_ratio", _ratio("_spend_recent", "_spend_prior"))
+            .withColumn("txn_trend_ratio", _ratio("_txn_recent", "_txn_prior"))
+            .withColumn("avg_spend_recent_3m", F.coalesce(F.col("_spend_recent"), F.lit(0.0)))
+            .drop("_spend_recent", "_spend_prior", "_txn_recent", "_txn_prior"))
+
+
 def customer_features(ca: DataFrame, customers: DataFrame, labels: DataFrame,
                       train_fraction: float = 0.8, seed: int = 42, split_method: str = "hash") -> DataFrame:
     """The 16-column churn feature table, one row per customer with activity.

@@ -69,8 +69,9 @@ def modelling_rows(features: DataFrame) -> DataFrame:
     return features.filter(cond)
 
 
-def design_matrix(features: DataFrame, enc: Encoding) -> DataFrame:
-    """(customer_id, dataset_split, label, features array<double>).
+def design_matrix(features: DataFrame, enc: Encoding, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(customer_id, dataset_split, label, features array<double>), plus the
+    ``keep`` columns.
 
     Ratios are capped at 5; each training level after the first gets a 0/1
     indicator, and unseen or NULL levels are all zeros.
@@ -78,7 +79,7 @@ def design_matrix(features: DataFrame, enc: Encoding) -> DataFrame:
     numeric = [(cap_upper(c) if c in CAPPED else F.col(c)).cast("double") for c in NUMERIC_FEATURES]
     dummies = [F.when(F.col("card_type") == F.lit(lv), 1.0).otherwise(0.0) for lv in enc.dummy_levels]
     return modelling_rows(features).select(
-        "customer_id", "dataset_split", F.col("is_churned").cast("int").alias("label"),
+        "customer_id", *keep, "dataset_split", F.col("is_churned").cast("int").alias("label"),
         F.array(*numeric, *dummies).alias("features"))
 
 

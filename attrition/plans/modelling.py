@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from attrition.operators import analyses as A
 from attrition.operators import evaluation as E
+from attrition.operators import features as FE
 from attrition.operators import models as M
 from attrition.plans.pipeline import features_in_plan
 from attrition.sources import tables as T
@@ -198,6 +199,31 @@ def churn_probability_calibration(spark: SparkSession, data_dir: str) -> DataFra
     return E.calibration_by_decile(train_models(spark, data_dir).forest_scores())
 
 
+def monthly_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest probability and action tier of every customer as of each of
+    their activity rows.
+
+    Features are rebuilt as of every row (rolling six-row windows, one
+    pass) and scored with the trained forest.  Customers missing a numeric
+    input (such as age) are not scored, as in scoring.
+    """
+    run = train_models(spark, data_dir)
+    ca = current_activity(T.monthly_activity(spark, data_dir))
+    rolling = (FE.rolling_activity_features(ca)
+               .join(T.customers(spark, data_dir).select("customer_id", "age", "card_type"), "customer_id", "left")
+               .withColumn("is_churned", F.lit(0))
+               .withColumn("dataset_split", F.lit("all")))
+    scored = M.churn_probability(run.forest, M.design_matrix(rolling, run.enc, keep=("activity_month",)), "features")
+    return scored.select("customer_id", "activity_month", "churn_probability",
+                         E.risk_tier("churn_probability").alias("risk_tier"))
+
+
+def tier_transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month movement of customers between action tiers:
+    customers per (month, tier at their previous row, tier at this row)."""
+    return E.tier_transitions(monthly_tiers(spark, data_dir))
+
+
 def rule_segment_vs_model_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     ca = current_activity(T.monthly_activity(spark, data_dir))
     return E.rule_segment_vs_model_tier(churn_risk_scoring(spark, data_dir), A.risk_segments(ca))
