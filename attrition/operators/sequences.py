@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.operators.windows import by_month, running, whole_customer
+from attrition.operators.windows import by_month, running
 
 # Orders (length, end month) pairs as one long: the length, then the end
 # month's day number (offset to stay positive for any realistic date).
@@ -78,17 +78,20 @@ def activity_month_coverage(ca: DataFrame) -> DataFrame:
     ``missing_months`` counts first days of months strictly between the first
     and last month that have no row for the customer.
     """
-    first = F.min("activity_month").over(whole_customer())
-    last = F.max("activity_month").over(whole_customer())
-    rows = ca.select("customer_id", "activity_month").withColumn("_first", first).withColumn("_last", last)
+    # Rows are distinct months, so the first-day rows strictly inside the
+    # span are all first-day rows less the first and last month when those
+    # fall on day 1 -- plain aggregates, no per-customer window or sort.
     m = F.col("activity_month")
-    inside_first_day = (F.dayofmonth(m) == 1) & (m > F.col("_first")) & (m < F.col("_last"))
-    grouped = rows.groupBy("customer_id").agg(
-        F.min("_first").alias("first_month"),
-        F.max("_last").alias("last_month"),
+    grouped = ca.groupBy("customer_id").agg(
+        F.min(m).alias("first_month"),
+        F.max(m).alias("last_month"),
         F.count(F.lit(1)).alias("months_present"),
-        F.sum(F.when(inside_first_day, 1).otherwise(0)).alias("_present_inside"),
+        F.sum(F.when(F.dayofmonth(m) == 1, 1).otherwise(0)).alias("_first_days"),
     )
+    first_is_day1 = F.when(F.dayofmonth("first_month") == 1, 1).otherwise(0)
+    last_is_other_day1 = F.when((F.dayofmonth("last_month") == 1)
+                                & (F.col("last_month") != F.col("first_month")), 1).otherwise(0)
+    grouped = grouped.withColumn("_present_inside", F.col("_first_days") - first_is_day1 - last_is_other_day1)
     # First days strictly between: from the 1st after first_month to the last 1st before last_month.
     lo = F.add_months(F.trunc("first_month", "month"), 1)
     hi = F.when(F.dayofmonth("last_month") == 1, F.add_months(F.col("last_month"), -1)).otherwise(

@@ -160,3 +160,30 @@ def test_surge_alerts_random_histories(spark):
         df = spark.createDataFrame(tickets, schemas.SUPPORT_TICKETS)
         got = {r["customer_id"]: (r["alert_at"], r["tickets_in_window"]) for r in TK.surge_alerts(df).collect()}
         assert got == brute_alerts(tickets), seed
+
+
+def test_month_coverage_with_days_other_than_the_first(spark):
+    d = dt.date
+    rows = [(1, d(2025, 1, 15), "10", 0), (1, d(2025, 3, 1), "10", 0), (1, d(2025, 5, 20), "10", 0),
+            (2, d(2025, 2, 1), "10", 0),
+            (3, d(2025, 1, 1), "10", 0), (3, d(2025, 2, 1), "10", 0), (3, d(2025, 4, 1), "10", 0),
+            (4, d(2025, 6, 30), None, 1), (4, d(2025, 7, 1), None, 1)]
+    got = {r["customer_id"]: (r["first_month"], r["last_month"], r["months_present"], r["missing_months"])
+           for r in S.activity_month_coverage(ca_rows(spark, rows)).collect()}
+    expected = {}
+    for cid in {r[0] for r in rows}:
+        months = sorted(r[1] for r in rows if r[0] == cid)
+        lo, hi = months[0], months[-1]
+        firsts, y, m = [], lo.year, lo.month
+        while True:
+            m += 1
+            if m == 13:
+                y, m = y + 1, 1
+            day1 = d(y, m, 1)
+            if day1 >= hi:
+                break
+            firsts.append(day1)
+        missing = sum(1 for f in firsts if lo < f < hi and f not in months)
+        expected[cid] = (lo, hi, len(months), missing)
+    assert got == expected
+    assert got[1][3] == 3 and got[4][3] == 0
