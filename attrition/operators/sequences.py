@@ -36,16 +36,17 @@ def longest_decline_run(ca: DataFrame) -> DataFrame:
     continues = spend.isNotNull() & F.col("_prev").isNotNull() & (spend < F.col("_prev"))
     starts = F.when(spend.isNotNull() & ~continues, 1).otherwise(0)
     labelled = rows.withColumn("_run", F.sum(starts).over(running()))
-    runs = (labelled.filter(spend.isNotNull())
-            .groupBy("customer_id", "_run")
-            .agg(F.count(F.lit(1)).alias("_len"), F.max("activity_month").alias("_end")))
+    # Every row is kept: NULL-spend rows count 0 towards their group's length
+    # and never set its end, so a customer whose spends are all NULL still
+    # gets a row (length 0), with no second pass over the feed to list
+    # customers.  Both aggregates reuse the partitioning by customer.
+    runs = labelled.groupBy("customer_id", "_run").agg(
+        F.count("total_spend").alias("_len"),
+        F.max(F.when(spend.isNotNull(), F.col("activity_month"))).alias("_end"))
     best = runs.groupBy("customer_id").agg(
         F.max("_len").alias("_len"), F.max_by("_end", _length_then_end()).alias("_end"))
-    customers = ca.select("customer_id").distinct()
-    return (customers.join(best, "customer_id", "left")
-            .select("customer_id",
-                    F.coalesce(F.col("_len"), F.lit(0)).cast("int").alias("longest_run"),
-                    F.col("_end").alias("run_end_month")))
+    return best.select("customer_id", F.col("_len").cast("int").alias("longest_run"),
+                       F.col("_end").alias("run_end_month"))
 
 
 def late_payment_streaks(ca: DataFrame) -> DataFrame:

@@ -38,3 +38,9 @@ def test_scan_reads_only_the_columns_a_job_needs(spark, sf001):
     assert schemas, plan
     for unused in ("transaction_count", "late_payment_flag", "customer_support_calls"):
         assert all(unused not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["longest_decline_run", "customer_360", "retention_target_list"])
+def test_activity_read_once(spark, sf001, name):
+    plan = plan_of(getattr(reports, name)(spark, sf001))
+    assert plan.count("monthly_activity.parquet") == 1
