@@ -136,10 +136,13 @@ def orphan_key_report(customers: DataFrame, labels: DataFrame, raw: DataFrame,
             aggs += [F.sum(F.when(missing, 1).otherwise(0)).cast("long").alias(f"{name}__ids"),
                      F.sum(F.when(missing, F.col("_rows")).otherwise(0)).cast("long").alias(f"{name}__rows")]
         wide = joined.agg(*aggs)
-        return [wide.select(F.lit(name).alias("check_name"),
-                            F.coalesce(F.col(f"{name}__ids"), F.lit(0)).cast("long").alias("id_count"),
-                            F.coalesce(F.col(f"{name}__rows"), F.lit(0)).cast("long").alias("row_count"))
-                for name, _ref, _flag in checks]
+        # One row per check from the single aggregate row (stack unpivots it),
+        # so each table is reduced once however many checks read it.
+        pairs = ", ".join(f"'{name}', {name}__ids, {name}__rows" for name, _ref, _flag in checks)
+        stacked = wide.select(F.expr(f"stack({len(checks)}, {pairs}) as (check_name, _ids, _rows)"))
+        return [stacked.select("check_name",
+                               F.coalesce(F.col("_ids"), F.lit(0)).cast("long").alias("id_count"),
+                               F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("row_count"))]
 
     parts = (orphans(per_id(labels), [("labels_without_customer", in_customers, "_in_c")])
              + orphans(per_id(customers), [("customers_without_label", in_labels, "_in_l")])

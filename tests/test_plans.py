@@ -44,3 +44,8 @@ def test_scan_reads_only_the_columns_a_job_needs(spark, sf001):
 def test_activity_read_once(spark, sf001, name):
     plan = plan_of(getattr(reports, name)(spark, sf001))
     assert plan.count("monthly_activity.parquet") == 1
+
+
+def test_orphan_report_reduces_each_table_once(spark, sf001):
+    plan = plan_of(reports.orphan_key_report(spark, sf001))
+    assert plan.count("monthly_activity.parquet") == 1
