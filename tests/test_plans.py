@@ -49,3 +49,11 @@ def test_activity_read_once(spark, sf001, name):
 def test_orphan_report_reduces_each_table_once(spark, sf001):
     plan = plan_of(reports.orphan_key_report(spark, sf001))
     assert plan.count("monthly_activity.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["model_test_scores", "tier_transition_report", "model_design_matrix"])
+def test_model_paths_have_no_python_udfs(spark, sf001, name):
+    from attrition.plans import modelling
+    plan = plan_of(getattr(modelling, name)(spark, sf001))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan, node
