@@ -21,10 +21,6 @@ def running():
     return by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def whole_customer():
-    return Window.partitionBy("customer_id")
-
-
 def newest_first_rank():
     """1 for each customer's newest month, 2 for the one before, and so on."""
     return F.row_number().over(newest_first())

@@ -64,7 +64,3 @@ class CurrentActivityTable:
     def merge(self, raw_batch: DataFrame) -> DataFrame:
         """Merge raw feed rows (months as text; unreadable months skipped)."""
         return self.merge_keyed(keyed_feed(raw_batch))
-
-
-def touched_customers(touched_keys: DataFrame) -> DataFrame:
-    return touched_keys.select("customer_id").distinct()
