@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import decontaminate, line_dedup, pieces, quality, simhash
+from attrition.llm import decontaminate, line_dedup, main_text, pieces, quality, simhash, toxicity, unigram
 from attrition.llm.scratch import new_folder
 from attrition.sources.tables import table_path
 
@@ -59,3 +59,19 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, exact or edited."""
     return decontaminate.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity of toxic wording in every document."""
+    return toxicity.severity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the piece vocabulary's own scores."""
+    return table(spark, data_dir, "documents").select("doc_id", unigram.token_count("text", piece_model()).alias("n_tokens"))

@@ -25,6 +25,8 @@ from attrition.sources.storage import read_latest, write_snapshot
 SPACE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FANOUT = 4
+#: Parts that the entries of one line are split into, as some lines are in most documents.
+PARTS = 64
 
 
 def line_key(line: Column) -> Column:
@@ -80,8 +82,10 @@ class LineIndex:
         """(doc_id, text_id, places): the lines each document loses."""
         lines = ["line_hash", "line_check"]
         often = (self.entries().groupBy(*lines).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_id"))
-                 .where(F.col("n_docs") >= min_docs))
-        return (self.entries().join(often, lines)
+                 .where(F.col("n_docs") >= min_docs)
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+        part = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(PARTS)).cast("int")
+        return (self.entries().withColumn("part", part).join(often, [*lines, "part"])
                 .where("last_id IS NOT NULL AND (doc_id IS NULL OR doc_id < last_id)")
                 .groupBy("doc_id", "text_id").agg(F.flatten(F.collect_list("places")).alias("places")))
 
