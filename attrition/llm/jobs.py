@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import decontaminate, line_dedup, main_text, pieces, quality, simhash, toxicity, unigram
+from attrition.llm import decontaminate, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
 from attrition.llm.scratch import new_folder
 from attrition.sources.tables import table_path
 
@@ -75,3 +75,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under the piece vocabulary's own scores."""
     return table(spark, data_dir, "documents").select("doc_id", unigram.token_count("text", piece_model()).alias("n_tokens"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 400-byte passages that occur more than once."""
+    kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
