@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import decontaminate, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
+from attrition.llm import decontaminate, katz, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
 from attrition.llm.scratch import new_folder
 from attrition.sources.tables import table_path
 
@@ -81,3 +81,11 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 400-byte passages that occur more than once."""
     kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_log_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document under a model learnt from nine tenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    docs = table(spark, data_dir, "documents")
+    scored = katz.log_probability(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

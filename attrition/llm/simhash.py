@@ -13,8 +13,6 @@ any other; rows with an equal id count as one document each.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,13 +24,12 @@ from attrition.llm.scratch import saved
 
 BITS = 64
 SEED = 42
-WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
 def simhash(text: str, shingle_words: int) -> int:
     """The bits that are set in over half of the shingles' hashes."""
-    words = WORDS.findall(text.encode().translate(LOWER))
+    words = text.encode().translate(LOWER).split()
     if not words:
         return 0
     parts = [words[i:] for i in range(min(shingle_words, len(words)))]
