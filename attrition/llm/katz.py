@@ -54,9 +54,27 @@ HASHES = Hashes()
 END, START = HASHES[b""], HASHES[b" "]
 
 
+class Places(dict):
+    """Word -> place of its hash among sorted hashes, or -1."""
+
+    def __init__(self, hashes: np.ndarray):
+        super().__init__()
+        self.hashes = hashes
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = int(lookup(self.hashes, np.array([HASHES[word]]))[0])
+        return found
+
+
+def split(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(LOWER).split()
+
+
 def words(text: str | None) -> np.ndarray:
     """Hashes of a text's words and of the end."""
-    found = (text or "").encode().translate(LOWER).split()
+    found = split(text)
     return np.fromiter(map(HASHES.__getitem__, [*found, b""]), np.int64, len(found) + 1)
 
 
@@ -153,21 +171,25 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
                   .select("key", "n", (F.log10("p") - F.col("scale") - F.log10("own")).alias("gain")), "pair-gains")
     known_pairs, known_gains = frequent(gains, FREQUENT, "gain")
     log_backoff = np.log10(backoff)
+    known_places = Places(known_words)
+    place_of = np.append(lookup(members, known_words), -1)
+    counts_or_none, gains_or_none = np.append(known_counts, 0), np.append(known_gains, 0.0)
     rare_words, rare_pairs = totals["v"] > len(known_words), gains.count() > len(known_pairs)
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,more:double,words:array<bigint>,pairs:array<bigint>>")
     def read(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts.to_pylist():
-            found = words(value)
-            at, places = lookup(known_words, found), lookup(members, found)
-            counts = np.append(known_counts, 0)[at]
+            tokens = [*split(value), b""]
+            at = np.fromiter(map(known_places.__getitem__, tokens), np.int64, len(tokens))
+            places, counts = place_of[at], counts_or_none[at]
             both = pairs(places, start, size)
+            both = np.sort(both[both >= 0])  # sorted numbers are found much faster
             pair_at = lookup(known_pairs, both)
-            more = log_backoff[np.concatenate([[start], places[:-1]])].sum() + np.append(known_gains, 0.0)[pair_at].sum()
-            out.append({"n_tokens": len(found), "n_known": int((counts > 0).sum()), "base_score": float(np.log10((counts + ADDED) / norm).sum()),
-                        "more": float(more), "words": found[at < 0] if rare_words else None,
-                        "pairs": both[(both >= 0) & (pair_at < 0)] if rare_pairs else None})
+            more = log_backoff[np.concatenate([[start], places[:-1]])].sum() + gains_or_none[pair_at].sum()
+            out.append({"n_tokens": len(tokens), "n_known": int((counts > 0).sum()), "base_score": float(np.log10((counts + ADDED) / norm).sum()),
+                        "more": float(more), "words": [HASHES[tokens[i]] for i in np.flatnonzero(at < 0).tolist()] if rare_words else None,
+                        "pairs": both[pair_at < 0] if rare_pairs else None})
         many = pa.list_(pa.int64())
         return pa.array(out, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
                                         ("more", pa.float64()), ("words", many), ("pairs", many)]))
