@@ -2,8 +2,8 @@
 
 The benchmark is the query set, taken in blocks of bounded size against all
 documents.  A first pass counts in how many documents each word n-gram of
-the block occurs.  In every stretch of an item its rarest n-gram becomes a
-seed, so each item has seeds however common its wording is.  A second pass
+the block occurs.  Those that are rare for their item become its seeds, so
+each item has seeds however common its wording is.  A second pass
 finds the seeds in the documents and aligns the item with the words around
 each (Smith-Waterman); the share of the item that aligns is the score.
 
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 N = 3
-#: Consecutive n-grams of an item of which the rarest is a seed.
-STRETCH = 6
+#: An n-gram is no seed if it is this many times as common as the item's median.
+COMMON = 4
 #: Items compared in one pass over the documents.
 BLOCK = 20_000
 #: Tokens of the documents that one Python worker remembers.
@@ -126,15 +126,17 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
-def rarest(items: Items, found: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """Seed key -> (item, place) for the rarest n-gram of every stretch."""
+def rare(items: Items, found: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
+    """Seed key -> (item, place) for the n-grams that are not much more common
+    than the item's others: half of them at least, whatever the item's wording
+    or number of copies, so edits that break some leave others."""
     seeds: dict[int, set[tuple[int, int]]] = defaultdict(set)
     for item, keys in enumerate(items.grams):
-        keys = keys.tolist()
-        for start in range(0, max(1, len(keys) - STRETCH + 1)):
-            if stretch := range(start, min(start + STRETCH, len(keys))):
-                place = min(stretch, key=lambda i: (found.get(keys[i], 0), keys[i]))
-                seeds[keys[place]].add((item, place))
+        counts = [found.get(key, 0) for key in keys.tolist()]
+        most = COMMON * (1 + float(np.median(counts))) if counts else 0
+        for place, (key, count) in enumerate(zip(keys.tolist(), counts)):
+            if count <= most:
+                seeds[key].add((item, place))
     return {key: sorted(places) for key, places in seeds.items()}
 
 
@@ -191,7 +193,7 @@ def block_matches(docs: DataFrame, texts: list[str], doc_id: str, text: str, min
         return pa.array([list(set(k[places_of(k, use.known)].tolist())) for k in keys], pa.list_(pa.int64()))
 
     counts = (docs.select(F.explode(occurring(text)).alias("gram")).groupBy("gram").count())
-    seeds = rarest(items, {r["gram"]: r["count"] for r in counts.toLocalIterator()})
+    seeds = rare(items, {r["gram"]: r["count"] for r in counts.toLocalIterator()})
     wanted = np.array(sorted(seeds), np.int64)
 
     @F.arrow_udf(MATCHES)

@@ -80,9 +80,13 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with measurements and ``failed_rules``, one bit per failed rule."""
+    """``docs`` with measurements and ``failed_rules``, one bit per failed rule.
+
+    The bits pass through ``explode`` because Spark copies plain expressions
+    into every filter on them, which would measure the texts again and again.
+    """
     bits = [F.when(fails(), F.lit(1 << place)).otherwise(0) for place, fails in enumerate(RULES.values())]
-    return measured(docs, text).withColumn("failed_rules", reduce(Column.bitwiseOR, bits).cast("long"))
+    return measured(docs, text).withColumn("failed_rules", F.explode(F.array(reduce(Column.bitwiseOR, bits).cast("long"))))
 
 
 def fails_policy(policy: str) -> Column:
