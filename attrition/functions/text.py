@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A ticket reason is a code when, trimmed and lower-cased, it is 1 to 40
 # letters or underscores; anything else non-null is a free-text note.
-REASON_CODE_PATTERN = r"^[a-z_]{1,40}$"
+REASON_CODE_PATTERN = r"^[a-z_]{1,40}\z"
 FREE_TEXT = "free_text"
 MISSING = "missing"
 

@@ -23,10 +23,6 @@ ACCURACY = 10000
 LG_K = 16
 # Groups estimated below this size are recounted exactly.
 EXACT_BELOW = 1000
-# The small-group key list goes through the driver; it holds at most one row
-# per group, and more than this many small groups means the keys are not a
-# low-cardinality grouping.
-MAX_SMALL_GROUPS = 100_000
 
 
 def _approx_distinct(df: DataFrame, keys: list[str], value: str, out: str,
@@ -42,12 +38,9 @@ def _approx_distinct(df: DataFrame, keys: list[str], value: str, out: str,
     est = (df.groupBy(*keys).agg(est_col.alias("_est"), *(extra_aggs or []))
            .checkpoint(eager=True))
     small = est.filter(F.col("_est") < EXACT_BELOW).select(*keys)
-    n_small = small.count()
-    if n_small == 0:
+    if small.isEmpty():
         return est.withColumnRenamed("_est", out).withColumn(out, F.col(out).cast("long"))
-    if n_small > MAX_SMALL_GROUPS:
-        raise ValueError(f"{n_small} small groups: not a low-cardinality grouping")
-    exact = (df.join(F.broadcast(small), keys, "left_semi")
+    exact = (df.join(small, keys, "left_semi")
              .groupBy(*keys).agg(F.countDistinct(value).alias("_exact")))
     merged = est.alias("e").join(
         exact.alias("x"),

@@ -23,9 +23,6 @@ from attrition.operators.joins import join_lookup
 # Trend ratios are capped above at this value before modelling.
 RATIO_CAP = 5.0
 CAPPED = ("spend_trend_ratio", "txn_trend_ratio")
-# Card-type levels are collected to name the indicator columns; a categorical
-# with more distinct values than this is not a card type.
-MAX_LEVELS = 1000
 
 
 @dataclass(frozen=True)
@@ -50,9 +47,7 @@ def card_levels(features: DataFrame) -> Encoding:
     """Distinct non-null card types of the training split as stored, sorted by
     code point.  The first is the baseline and gets no indicator."""
     train = features.filter(F.col("dataset_split") == "train").filter(F.col("card_type").isNotNull())
-    rows = train.select("card_type").distinct().limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError("card_type has too many levels to one-hot encode")
+    rows = train.select("card_type").distinct().collect()
     return Encoding(tuple(sorted(r[0] for r in rows)))
 
 
@@ -77,10 +72,14 @@ def design_matrix(features: DataFrame, enc: Encoding, keep: tuple[str, ...] = ()
     indicator, and unseen or NULL levels are all zeros.
     """
     numeric = [(cap_upper(c) if c in CAPPED else F.col(c)).cast("double") for c in NUMERIC_FEATURES]
-    dummies = [F.when(F.col("card_type") == F.lit(lv), 1.0).otherwise(0.0) for lv in enc.dummy_levels]
+    inputs = F.array(*numeric)
+    if enc.dummy_levels:
+        # One lookup of the level's place, so the plan stays small however many levels there are.
+        place = F.coalesce(F.array_position(F.lit(list(enc.dummy_levels)), F.col("card_type")), F.lit(0))
+        inputs = F.concat(inputs, F.transform(F.sequence(F.lit(1), F.lit(len(enc.dummy_levels))), lambda i: (i == place).cast("double")))
     return modelling_rows(features).select(
         "customer_id", *keep, "dataset_split", F.col("is_churned").cast("int").alias("label"),
-        F.array(*numeric, *dummies).alias("features"))
+        inputs.alias("features"))
 
 
 def train_rows(matrix: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from attrition.plans.pipeline import features_in_plan
 from attrition.sources import tables as T
 from attrition.sources.activity import current_activity
 from attrition.sources.sinks import export_csv
-from attrition.sources.storage import dataset_root
+from attrition.sources.storage import dataset_root, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -163,11 +164,14 @@ def model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of both models for the churn class, after writing the
-    three result files of the run."""
+    three result files of the run, its confusion counts and its class report."""
     run = train_models(spark, data_dir)
     confusion = E.confusion_counts(run.test_scores())
     metrics = E.model_comparison(confusion)
-    write_exports(spark, run, metrics, model_dir(spark, data_dir))
+    folder = model_dir(spark, data_dir)
+    write_exports(spark, run, metrics, folder)
+    write_snapshot(confusion, f"{folder}/confusion_counts")
+    write_snapshot(E.class_report(confusion), f"{folder}/class_report")
     return metrics
 
 
@@ -181,16 +185,22 @@ def forest_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest scores of test customers with their action tier."""
+    """Forest scores of test customers with their action tier, also written as CSV."""
+    tiers = risk_tiers(spark, data_dir)
+    export_csv(tiers, f"{model_dir(spark, data_dir)}/scoring-{uuid.uuid4().hex}/churn_risk_predictions")
+    return tiers
+
+
+def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.risk_tiers(train_models(spark, data_dir).forest_scores())
 
 
 def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.tier_distribution(churn_risk_scoring(spark, data_dir))
+    return E.tier_distribution(risk_tiers(spark, data_dir))
 
 
 def tier_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.tier_churn_rate(churn_risk_scoring(spark, data_dir))
+    return E.tier_churn_rate(risk_tiers(spark, data_dir))
 
 
 def churn_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

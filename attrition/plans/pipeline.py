@@ -90,7 +90,10 @@ def build_feature_table(spark: SparkSession, ca: DataFrame, customers: DataFrame
     path, n = save_table(feats, table)
     saved = spark.read.parquet(path)
     log.info("churn_features: %d rows saved to %s", n, path)
-    return FeatureBuild(path, n, FE.split_counts(saved), FE.split_label_counts(saved))
+    counts, by_label = FE.split_counts(saved), FE.split_label_counts(saved)
+    write_snapshot(counts, f"{table}_split_counts")
+    write_snapshot(by_label, f"{table}_split_label_counts")
+    return FeatureBuild(path, n, counts, by_label)
 
 
 def feature_table_path(spark: SparkSession, data_dir: str) -> str:

@@ -41,8 +41,8 @@ def activity_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and SQL types of the raw activity table."""
-    return Q.describe_columns(T.monthly_activity(spark, data_dir))
+    """Columns and SQL types of the raw activity table as it is stored."""
+    return Q.describe_columns(spark.read.parquet(T.table_path(data_dir, "monthly_activity")))
 
 
 # Behavioural analyses -------------------------------------------------------

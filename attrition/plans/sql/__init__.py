@@ -4,7 +4,8 @@ Each ``<query>.sql`` file reads the four input tables as views named
 ``customers``, ``churn_labels``, ``monthly_activity`` and ``support_tickets``
 and computes the same rows as the Spark job of that name.  Rounding is done
 in integers (half away from zero) so the two engines agree digit for digit.
-The tests run both and compare.
+The tests run both and compare.  ``_segments.part`` holds the steps that the files
+using rule segments share.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    folder = resources.files(__name__)
+    return folder.joinpath(f"{name}.sql").read_text().replace("-- include segments", folder.joinpath("_segments.part").read_text())
 
 
 def all_queries() -> dict[str, str]:

@@ -33,7 +33,7 @@ VALUE_COLUMNS = (
 CA_COLUMNS = ("customer_id", "activity_month") + VALUE_COLUMNS
 
 # A month is "yyyy-MM-dd", or "yyyy-MM" meaning day 1, with nothing around it.
-MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}(-[0-9]{2})?$"
+MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}(-[0-9]{2})?\z"
 
 
 def parse_month(c="activity_month") -> Column:

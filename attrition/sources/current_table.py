@@ -13,15 +13,15 @@ one.  Snapshots are partitioned by month so month-bounded readers prune.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from attrition.sources import schemas
 from attrition.sources.activity import VALUE_COLUMNS, as_current, keyed_feed, merge_keyed
 from attrition.sources.storage import read_latest, write_snapshot
 
 KEYED_COLUMNS = ("customer_id", "month", "month_text") + VALUE_COLUMNS
-# A batch's distinct months go through the driver to prune partitions; beyond
-# this many (not a month-shaped batch) the merge re-aggregates the whole table.
-MAX_TOUCHED_MONTHS = 10_000
+KEYED_SCHEMA = ("customer_id bigint, month_text string, "
+                + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.MONTHLY_ACTIVITY.fields if f.name in VALUE_COLUMNS)
+                + ", month date")
 
 
 class CurrentActivityTable:
@@ -31,7 +31,7 @@ class CurrentActivityTable:
 
     def keyed(self) -> DataFrame | None:
         """The newest snapshot as keyed rows, or None before the first merge."""
-        df = read_latest(self.spark, self.path)
+        df = read_latest(self.spark, self.path, KEYED_SCHEMA)
         return None if df is None else df.select(*KEYED_COLUMNS)
 
     def read(self) -> DataFrame | None:
@@ -51,13 +51,10 @@ class CurrentActivityTable:
         if existing is None:
             merged = merge_keyed(batch_keyed)
         else:
-            months = [r[0] for r in batch_keyed.select("month").distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()]
-            if len(months) > MAX_TOUCHED_MONTHS:
-                merged = merge_keyed(existing.unionByName(batch_keyed))
-            else:
-                touched = F.col("month").isin(months)
-                merged = existing.filter(~touched).unionByName(
-                    merge_keyed(existing.filter(touched).unionByName(batch_keyed)).select(*KEYED_COLUMNS))
+            months = batch_keyed.select("month").distinct()
+            merged = existing.join(months, "month", "left_anti").select(*KEYED_COLUMNS).unionByName(
+                merge_keyed(existing.join(months, "month", "left_semi").select(*KEYED_COLUMNS)
+                            .unionByName(batch_keyed)).select(*KEYED_COLUMNS))
         write_snapshot(merged.select(*KEYED_COLUMNS), self.path, ["month"])
         return batch_keyed.select("customer_id", "month").distinct()
 

@@ -38,7 +38,7 @@ def work_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for tables derived from one input data directory."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/attrition/{digest}"
 
 

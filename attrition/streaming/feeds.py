@@ -15,8 +15,6 @@ final maintained table after consuming everything available
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +31,14 @@ ON_TIME_DAYS = 30
 
 
 def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    """Stream a feed folder; a path ending in ``.parquet`` names the files
-    (by name pattern) inside its parent folder that make up the feed."""
+    """Stream a feed: a folder of files, or one table stored as
+    ``<name>.parquet``, itself a file or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if path.rstrip("/").endswith(".parquet"):
-        folder, pattern = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", pattern).parquet(folder)
+        # Streams take folders or patterns; this pattern matches the table's path only.
+        return reader.parquet(path.rstrip("/")[:-1] + "[t]")
     return reader.parquet(path)
 
 
