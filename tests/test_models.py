@@ -143,3 +143,18 @@ def test_calibration_bins_match_brute_force(spark):
                     round(sum(y for y, _ in v) / len(v), 9)) for k, v in expected.items()}
     assert got == expected
     assert sorted(got) == [1, 2, 3, 6, 10]
+
+
+def test_any_number_of_card_types_is_encoded(spark):
+    """1,500 made-up card types; each row has a one in its own level's place."""
+    from pyspark.sql import functions as F
+    from attrition.operators import models as M
+    from attrition.operators.features import NUMERIC_FEATURES
+    level = F.format_string("type %04d", "customer_id")
+    rows = spark.range(1500).select(F.col("id").alias("customer_id"), F.lit("train").alias("dataset_split"), F.lit(0).alias("is_churned"),
+                                    *[F.lit(1.0).alias(c) for c in NUMERIC_FEATURES]).withColumn("card_type", level)
+    encoding = M.card_levels(rows)
+    n = len(NUMERIC_FEATURES)
+    for row in M.design_matrix(rows, encoding).collect():
+        places = [i for i, x in enumerate(row.features[n:], 1) if x]
+        assert len(row.features) == n + 1499 and places == ([row.customer_id] if row.customer_id else [])
