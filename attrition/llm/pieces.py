@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose pieces one Python worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+#: Texts whose pieces are held as separate arrays at a time.
+TEXTS_AT_ONCE = 250
 ENCODED = "struct<ids:array<int>,begins:array<int>,ends:array<int>>"
 
 
@@ -214,7 +216,7 @@ class Codec:
             ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
             sizes = self.plain_sizes[ids]
             ends = np.cumsum(sizes) - 1
-            out.append((ids, np.maximum(ends - sizes, 0), ends))
+            out.append((ids, np.maximum(ends - sizes, 0).astype(np.int32), ends.astype(np.int32)))
         return out
 
 
@@ -241,9 +243,11 @@ def encoded(text: Column | str, model: bytes) -> Column:
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
         use = codec(model)
-        rows = use.encode([t or "" for t in texts.to_pylist()])
-        columns = [lists([r[i] for r in rows]) for i in range(3)]
-        return pa.StructArray.from_arrays(columns, ["ids", "begins", "ends"])
+        parts = []
+        for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
+            rows = use.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+            parts.append(pa.StructArray.from_arrays([lists([r[i] for r in rows]) for i in range(3)], ["ids", "begins", "ends"]))
+        return pa.concat_arrays(parts)
 
     return encode(text)
 
