@@ -21,6 +21,7 @@ documents every count is zero; rows are scored one by one, so repeated ids stay.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ FREQUENT = 500_000
 DISCOUNTED = 5
 ADDED = 0.1
 CACHED_WORDS = 500_000
-DOCS_AT_ONCE = 1_000
+#: Texts counted, and texts scored, in one step.
+COUNTED_AT_ONCE, SCORED_AT_ONCE = 1_000, 100
 
 
 class Hashes(dict):
@@ -69,13 +71,13 @@ class Places(dict):
 
 
 def split(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(LOWER).split()
+    """A text's words and the end."""
+    return [*(text or "").encode().translate(LOWER).split(), b""]
 
 
-def words(text: str | None) -> np.ndarray:
-    """Hashes of a text's words and of the end."""
-    found = split(text)
-    return np.fromiter(map(HASHES.__getitem__, [*found, b""]), np.int64, len(found) + 1)
+def numbered(texts: list[str | None], numbers: dict[bytes, int]) -> np.ndarray:
+    """The numbers of all texts' tokens, one text after the other."""
+    return np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(split, texts))), np.int64)
 
 
 def lookup(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
@@ -86,19 +88,20 @@ def lookup(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == sought, at, -1)
 
 
-def pairs(places: np.ndarray, start: int, size: int) -> np.ndarray:
-    """One number per word and the word before it; -1 unless both form pairs."""
-    before = np.concatenate([[start], places[:-1]])
-    return np.where((places >= 0) & (before >= 0), before * size + places, -1)
+def contexts_of(places: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The place of the word before each word; a text starts where another ended."""
+    before = np.roll(places, 1)
+    before[before == end] = start
+    return before
 
 
 def counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """(key, n): how often each number that ``keys_of`` finds in a text occurs."""
+    """(key, n): how often each number that ``keys_of`` finds in texts occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for i in range(0, len(texts), DOCS_AT_ONCE):
-                keys, n = np.unique(np.concatenate([keys_of(t) for t in texts[i:i + DOCS_AT_ONCE]]), return_counts=True)
+            for i in range(0, len(texts), COUNTED_AT_ONCE):
+                keys, n = np.unique(keys_of(texts[i:i + COUNTED_AT_ONCE]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return saved(docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), name)
@@ -137,7 +140,7 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     (single words) and score; the model learns where ``training`` holds."""
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learnt = source.where("training")
-    word_counts = counted(learnt, words, "word-counts")
+    word_counts = counted(learnt, lambda texts: numbered(texts, HASHES), "word-counts")
     totals = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     all_tokens, norm = totals["n"], totals["n"] + ADDED * (totals["v"] + 1)
     known_words, known_counts = frequent(word_counts, FREQUENT, "n")
@@ -146,13 +149,16 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     chosen = known_counts >= top if (known_counts >= top).sum() <= PAIR_WORDS else known_counts > top
     ends = int(known_counts[known_words == END].sum())
     members = np.unique(np.concatenate([known_words[chosen], [START, END]]).astype(np.int64))
-    size, start = len(members), int(lookup(members, np.array([START]))[0])
+    size, (start, end) = len(members), lookup(members, np.array([START, END])).tolist()
     member_counts = np.where(members == START, ends, np.append(known_counts, 0)[lookup(known_words, members)])
     own = (np.where(members == START, 0, member_counts) + ADDED) / norm
 
-    def pairs_of(value: str | None) -> np.ndarray:
-        found = pairs(lookup(members, words(value)), start, size)
-        return found[found >= 0]
+    member_places = Places(members)
+
+    def pairs_of(texts: list[str | None]) -> np.ndarray:
+        places = numbered(texts, member_places)
+        before = contexts_of(places, start, end)
+        return (before * size + places)[(places >= 0) & (before >= 0)]
 
     pair_counts = counted(learnt, pairs_of, "pair-counts")
     discount = discounts(pair_counts)
@@ -173,26 +179,39 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     log_backoff = np.log10(backoff)
     known_places = Places(known_words)
     place_of = np.append(lookup(members, known_words), -1)
-    counts_or_none, gains_or_none = np.append(known_counts, 0), np.append(known_gains, 0.0)
+    log_own = np.log10((np.append(known_counts, 0) + ADDED) / norm)
+    gains_or_none = np.append(known_gains, 0.0)
     rare_words, rare_pairs = totals["v"] > len(known_words), gains.count() > len(known_pairs)
 
+    def read_some(texts: list[str | None]) -> pa.Array:
+        found, unknown = [], []
+        for tokens in map(split, texts):
+            found.append(np.fromiter(map(known_places.__getitem__, tokens), np.int64, len(tokens)))
+            unknown.append([HASHES[tokens[i]] for i in np.flatnonzero(found[-1] < 0).tolist()] if rare_words else None)
+        sizes = np.array([len(f) for f in found])
+        at, text = np.concatenate(found), np.repeat(np.arange(len(texts)), sizes)
+        places = place_of[at]
+        before = contexts_of(places, start, end)
+        # Numbers sorted within each text are found much faster.
+        both = np.sort((text * size**2 + before * size + places)[(places >= 0) & (before >= 0)])
+        owner = both // size**2
+        both -= owner * size**2
+        pair_at = lookup(known_pairs, both)
+
+        def total(of: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.bincount(of, values, len(texts))
+
+        many, rare = pa.list_(pa.int64()), pair_at < 0
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))])
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes), pa.array(total(text, at >= 0).astype(np.int64)), pa.array(total(text, log_own[at])),
+             pa.array(total(text, log_backoff[before]) + total(owner, gains_or_none[pair_at])), pa.array(unknown, many),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(both[rare])) if rare_pairs else pa.nulls(len(texts), many)],
+            ["n_tokens", "n_known", "base_score", "more", "words", "pairs"])
+
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,more:double,words:array<bigint>,pairs:array<bigint>>")
     def read(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts.to_pylist():
-            tokens = [*split(value), b""]
-            at = np.fromiter(map(known_places.__getitem__, tokens), np.int64, len(tokens))
-            places, counts = place_of[at], counts_or_none[at]
-            both = pairs(places, start, size)
-            both = np.sort(both[both >= 0])  # sorted numbers are found much faster
-            pair_at = lookup(known_pairs, both)
-            more = log_backoff[np.concatenate([[start], places[:-1]])].sum() + gains_or_none[pair_at].sum()
-            out.append({"n_tokens": len(tokens), "n_known": int((counts > 0).sum()), "base_score": float(np.log10((counts + ADDED) / norm).sum()),
-                        "more": float(more), "words": [HASHES[tokens[i]] for i in np.flatnonzero(at < 0).tolist()] if rare_words else None,
-                        "pairs": both[pair_at < 0] if rare_pairs else None})
-        many = pa.list_(pa.int64())
-        return pa.array(out, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-                                        ("more", pa.float64()), ("words", many), ("pairs", many)]))
+        return pa.concat_arrays([read_some(texts.slice(i, SCORED_AT_ONCE).to_pylist()) for i in range(0, len(texts), SCORED_AT_ONCE)])
 
     scored = saved(source.select("doc_id", read("text").alias("r")).select("doc_id", F.monotonically_increasing_id().alias("row"), "r.*"), "scored")
     rarer = (scored.select("row", F.explode("words").alias("key")).join(word_counts, "key")
