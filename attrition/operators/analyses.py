@@ -13,7 +13,7 @@ rarely needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.exact import pct, round_mean, round_ratio
@@ -139,9 +139,14 @@ def spend_trajectory(ca: DataFrame, labels: DataFrame, months: int = 6) -> DataF
             .agg(round_mean(F.sum("total_spend"), F.count("total_spend")).alias("avg_spend")))
 
 
-def churn_rate_by_card_type(customers: DataFrame) -> DataFrame:
-    """Customers, churners and churn rate per card type from the customer master."""
-    grouped = customers.groupBy(canonical_card_type("card_type").alias("card_type")).agg(
+def segment(by: str) -> Column:
+    """A customer column to group by, its spellings unified where it has several."""
+    return {"card_type": canonical_card_type, "home_state": canonical_state}.get(by, F.col)(by).alias(by)
+
+
+def churn_rate_by_segment(customers: DataFrame, by: str = "card_type") -> DataFrame:
+    """Customers, churners and churn rate per value of ``by`` from the customer master."""
+    grouped = customers.groupBy(segment(by)).agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.sum("is_churned").cast("long").alias("churned_customers"),
     )
@@ -153,21 +158,20 @@ def lifetime_spend(ca: DataFrame) -> DataFrame:
     return ca.groupBy("customer_id").agg(F.sum("total_spend").cast("decimal(28,2)").alias("lifetime_spend"))
 
 
-def nth_top_spenders(customers: DataFrame, ca: DataFrame, n: int = 3) -> DataFrame:
-    """Customers at exactly the n-th highest distinct lifetime spend in their card type.
+def nth_top_spenders(customers: DataFrame, ca: DataFrame, n: int = 3, by: str = "card_type") -> DataFrame:
+    """Customers at exactly the n-th highest distinct lifetime spend in their segment.
 
     Spend is summed per customer before the join.  The rank filter lets Spark
     plan a partial window group limit, so each task keeps only its top ``n``
-    distinct values per card type before the exchange -- the card types are
+    distinct values per segment before the exchange -- the segments are
     few and each would otherwise be one huge window partition.
     """
     spend = lifetime_spend(ca)
-    joined = spend.join(customers.select("customer_id", canonical_card_type("card_type").alias("card_type")),
-                        "customer_id", "inner")
-    w = Window.partitionBy("card_type").orderBy(F.col("lifetime_spend").desc_nulls_last())
+    joined = spend.join(customers.select("customer_id", segment(by)), "customer_id", "inner")
+    w = Window.partitionBy(by).orderBy(F.col("lifetime_spend").desc_nulls_last())
     return (joined.withColumn("_rank", F.dense_rank().over(w))
             .filter(F.col("_rank") == n)
-            .select("customer_id", "card_type", "lifetime_spend"))
+            .select("customer_id", by, "lifetime_spend"))
 
 
 def top_spenders(customers: DataFrame, ca: DataFrame, k: int = 100) -> DataFrame:
@@ -239,6 +243,28 @@ def signup_cohort_churn(customers: DataFrame, labels: DataFrame) -> DataFrame:
                        F.year("signup_date").cast("int"), "signup_year")
 
 
+def churn_rate_cube(customers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Churn rate and lift over the overall rate for every combination of card
+    type, home state, age band and signup year, with all subtotals.
+
+    ``dimensions`` names the columns a row is grouped by; the others are NULL,
+    as are missing values, which form groups of their own.
+    """
+    dims = {"card_type": canonical_card_type("card_type"), "home_state": canonical_state("home_state"),
+            "age_band": age_band("age"), "signup_year": F.year("signup_date").cast("int")}
+    rows = _labelled_customers(customers, labels).select("is_churned", *[c.alias(name) for name, c in dims.items()])
+    cube = rows.cube(*dims).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("is_churned").cast("long").alias("churned"),
+        F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in dims]).alias("dimensions"))
+
+    def overall(c):  # The window holds one row per group, not per customer.
+        return F.max(F.when(F.col("dimensions") == "", F.col(c))).over(Window.partitionBy())
+
+    wide = cube.withColumns({"_all": overall("customers"), "_all_churned": overall("churned")})
+    return wide.select("dimensions", *dims, "customers", "churned", pct("churned", "customers").alias("churn_rate_pct"),
+                       round_ratio(F.col("churned") * F.col("_all"), F.col("customers") * F.col("_all_churned")).alias("lift"))
+
+
 def churn_month_counts(labels: DataFrame) -> DataFrame:
     """Churners per churn month with the running total and share of all churners.
 

@@ -185,11 +185,12 @@ def logistic_coefficients(model: LogisticRegressionModel, enc: Encoding, spark)
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")
 
 
-def feature_importance(model: RandomForestClassificationModel, enc: Encoding, spark) -> DataFrame:
-    """Mean decrease in weighted Gini impurity per feature, summing to 1."""
+def feature_importance(model: RandomForestClassificationModel, enc: Encoding, spark, top: int | None = None) -> DataFrame:
+    """Mean decrease in weighted Gini impurity per feature, summing to 1; with
+    ``top``, only that many of the most important features."""
     imp = model.featureImportances.toArray().tolist()
-    rows = [(name, float(v)) for name, v in zip(enc.names, imp)]
-    return spark.createDataFrame(rows, "feature string, importance double")
+    rows = sorted(zip(enc.names, imp), key=lambda row: -row[1])
+    return spark.createDataFrame(rows[:top], "feature string, importance double")
 
 
 def tree_summary(model: RandomForestClassificationModel, spark) -> DataFrame:

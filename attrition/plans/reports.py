@@ -72,7 +72,7 @@ def spend_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_rate_by_card_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_rate_by_card_type(T.customers(spark, data_dir))
+    return A.churn_rate_by_segment(T.customers(spark, data_dir))
 
 
 def third_top_spender_by_card_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,10 @@ def signup_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.signup_cohort_churn(T.customers(spark, data_dir), T.churn_labels(spark, data_dir))
 
 
+def churn_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.churn_rate_cube(T.customers(spark, data_dir), T.churn_labels(spark, data_dir))
+
+
 def churn_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.churn_month_counts(T.churn_labels(spark, data_dir))
 
@@ -243,7 +247,7 @@ def analysis_set(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "risk_segments": A.risk_segments(ca),
         "ticket_reason_mix": A.ticket_reason_mix(t["support_tickets"], t["churn_labels"]),
         "spend_trajectory": A.spend_trajectory(ca, t["churn_labels"]),
-        "churn_rate_by_card_type": A.churn_rate_by_card_type(t["customers"]),
+        "churn_rate_by_card_type": A.churn_rate_by_segment(t["customers"]),
         "third_top_spender_by_card_type": A.nth_top_spenders(t["customers"], ca, 3),
     }
 

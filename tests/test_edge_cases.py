@@ -83,7 +83,7 @@ def test_spend_trajectory(t):
 
 
 def test_churn_rate_by_card_type(t):
-    got = {r["card_type"]: r["churn_rate_pct"] for r in A.churn_rate_by_card_type(t["customers"]).collect()}
+    got = {r["card_type"]: r["churn_rate_pct"] for r in A.churn_rate_by_segment(t["customers"]).collect()}
     assert got == {"green": 100.0, "gold": 25.0, "platinum": 0.0}
 
 
