@@ -3,7 +3,7 @@
 ``train_models`` fits both classifiers once on the training split of the
 feature table.  The design matrix is checkpointed (to the shared checkpoint
 folder) so both fits and all scoring read the same materialised rows.  A
-trained run is kept per Spark application and data directory, so the many
+trained run is kept per Spark application and state of the input files, so the many
 reports derived from one run do not refit.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 import math
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -103,11 +102,20 @@ def fit(features: DataFrame) -> TrainingRun:
     return TrainingRun(enc, matrix, stats, weights, logistic, forest, n_train)
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple[str, ...], TrainingRun] = {}
+
+
+def input_version(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """A digest per input table of its files' names and times, so new data is noticed."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    return tuple(str(spark.read.parquet(T.table_path(data_dir, name)).select(file.alias("file")).distinct()
+                     .agg(F.sum(F.col("file").cast("decimal(20,0)"))).first()[0])
+                 for name in ("customers", "churn_labels", "monthly_activity"))
 
 
 def train_models(spark: SparkSession, data_dir: str) -> TrainingRun:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The run of this application on the stored data; trained anew when that changes."""
+    key = (spark.sparkContext.applicationId, *input_version(spark, data_dir))
     if key not in _RUNS:
         _RUNS[key] = fit(features_in_plan(spark, data_dir))
     return _RUNS[key]
