@@ -8,11 +8,12 @@ their own probability, scaled so that every context adds up to one exactly:
              = backoff(v) * P(w)                        otherwise
     P(w)     = (c(w) + 0.1) / (N + 0.1 * (V + 1))
 
-Words of the ``PAIR_WORDS`` most frequent form pairs; any other word is judged
-by P(w), scaled by its context.  Counts of all words and pairs are kept in
-tables partitioned by hash.  The most frequent entries, of bounded number, also
-travel to the tasks, so only rare words and pairs are looked up by a join and
-no join key is frequent.
+All words and all their pairs count.  They are kept in tables partitioned by
+hash.  The most frequent entries, of bounded number, also travel to the tasks,
+so only rare words and pairs are looked up by a join and no join key is frequent.
+
+A frequent word goes by its place among the frequent words, any other by its
+hash, which is negative.
 
 Defined results: a null or empty text is one end token; without training
 documents every count is zero; rows are scored one by one, so repeated ids stay.
@@ -32,9 +33,9 @@ from pyspark.sql import functions as F
 from attrition.llm.scratch import saved
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-PAIR_WORDS = 50_000
-#: Entries of each table that travel to the tasks, at most.
+#: Entries of each table that travel to the tasks, at most; under 2 ** PLACE_BITS.
 FREQUENT = 500_000
+PLACE_BITS = 21
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 ADDED = 0.1
@@ -47,7 +48,7 @@ class Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
+        found = self[word] = (xxhash.xxh64_intdigest(word) >> 1) - (1 << 63)
         return found
 
 
@@ -56,8 +57,8 @@ HASHES = Hashes()
 END, START = HASHES[b""], HASHES[b" "]
 
 
-class Places(dict):
-    """Word -> place of its hash among sorted hashes, or -1."""
+class Numbers(dict):
+    """Word -> place of its hash among sorted hashes, or the hash itself."""
 
     def __init__(self, hashes: np.ndarray):
         super().__init__()
@@ -66,8 +67,12 @@ class Places(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = int(lookup(self.hashes, np.array([HASHES[word]]))[0])
-        return found
+        number = HASHES[word]
+        at = int(self.hashes.searchsorted(number))
+        if at < len(self.hashes) and self.hashes[at] == number:
+            number = at
+        self[word] = number
+        return number
 
 
 def split(text: str | None) -> list[bytes]:
@@ -88,30 +93,49 @@ def lookup(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == sought, at, -1)
 
 
-def contexts_of(places: np.ndarray, start: int, end: int) -> np.ndarray:
-    """The place of the word before each word; a text starts where another ended."""
-    before = np.roll(places, 1)
+def contexts_of(numbers: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The number of the word before each word; a text starts where another ended."""
+    before = np.roll(numbers, 1)
     before[before == end] = start
     return before
 
 
-def counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """(key, n): how often each number that ``keys_of`` finds in texts occurs."""
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number per pair of words: the first one's bits, rotated, over the second's."""
+    bits = before.view(np.uint64)
+    return (bits << np.uint64(PLACE_BITS) | bits >> np.uint64(64 - PLACE_BITS)).view(np.int64) ^ word
+
+
+def pair_key() -> Column:
+    """``pair_keys`` of the columns before and word."""
+    rotated = F.shiftleft("before", PLACE_BITS).bitwiseOR(F.shiftrightunsigned("before", 64 - PLACE_BITS))
+    return rotated.bitwiseXOR(F.col("word"))
+
+
+def counted(docs: DataFrame, count_in, name: str, *columns: str) -> DataFrame:
+    """(*columns, n): how often the numbers that ``count_in`` counts in some texts occur in all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for i in range(0, len(texts), COUNTED_AT_ONCE):
-                keys, n = np.unique(keys_of(texts[i:i + COUNTED_AT_ONCE]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, count_in(texts[i:i + COUNTED_AT_ONCE]))], [*columns, "n"])
 
-    return saved(docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), name)
+    kinds = ", ".join(f"{c} bigint" for c in (*columns, "n"))
+    return saved(docs.select("text").mapInArrow(count, kinds).groupBy(*columns).agg(F.sum("n").alias("n")), name)
 
 
-def frequent(table: DataFrame, size: int, *columns: str) -> list[np.ndarray]:
+def described(pairs: DataFrame, side: str, common: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the columns that ``common`` has for frequent words and
+    ``words`` for the others, for the word in column ``side``."""
+    return (pairs.where(F.col(side) >= 0).join(F.broadcast(common.withColumnRenamed("key", side)), side)
+            .unionByName(pairs.where(F.col(side) < 0).join(words.withColumnRenamed("key", side), side)))
+
+
+def frequent(table: DataFrame, size: int, *columns: str, counts: DataFrame | None = None) -> list[np.ndarray]:
     """Columns of the most frequent entries, at most ``size`` of them and all
-    above a count, sorted by key."""
+    above a count, sorted by key.  ``counts`` has the same column n, cheaper to read."""
     least, total = 1 << 62, 0
-    for row in table.groupBy("n").agg(F.count(F.lit(1)).alias("entries")).orderBy(F.desc("n")).toLocalIterator():
+    for row in (counts or table).groupBy("n").agg(F.count(F.lit(1)).alias("entries")).orderBy(F.desc("n")).toLocalIterator():
         total += row["entries"]
         if total > size:
             break
@@ -140,73 +164,73 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     (single words) and score; the model learns where ``training`` holds."""
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learnt = source.where("training")
-    word_counts = counted(learnt, lambda texts: numbered(texts, HASHES), "word-counts")
-    totals = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    word_counts = counted(learnt, lambda texts: np.unique(numbered(texts, HASHES), return_counts=True), "word-counts", "key")
+    totals = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"),
+                             F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0)).alias("ends")).first()
     all_tokens, norm = totals["n"], totals["n"] + ADDED * (totals["v"] + 1)
-    known_words, known_counts = frequent(word_counts, FREQUENT, "n")
 
-    top = np.sort(known_counts)[-PAIR_WORDS:][0] if len(known_counts) else 0
-    chosen = known_counts >= top if (known_counts >= top).sum() <= PAIR_WORDS else known_counts > top
-    ends = int(known_counts[known_words == END].sum())
-    members = np.unique(np.concatenate([known_words[chosen], [START, END]]).astype(np.int64))
+    known_words, known_counts = frequent(word_counts, FREQUENT, "n")
+    members = np.unique(np.concatenate([known_words, [START, END]]).astype(np.int64))
     size, (start, end) = len(members), lookup(members, np.array([START, END])).tolist()
-    member_counts = np.where(members == START, ends, np.append(known_counts, 0)[lookup(known_words, members)])
-    own = (np.where(members == START, 0, member_counts) + ADDED) / norm
-
-    member_places = Places(members)
+    member_counts = np.append(known_counts, 0)[lookup(known_words, members)].astype(np.int64)
+    member_counts[[start, end]] = totals["ends"]
+    member_numbers = Numbers(members)
 
-    def pairs_of(texts: list[str | None]) -> np.ndarray:
-        places = numbered(texts, member_places)
-        before = contexts_of(places, start, end)
-        return (before * size + places)[(places >= 0) & (before >= 0)]
+    def pairs_in(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        words = numbered(texts, member_numbers)
+        before = contexts_of(words, start, end)
+        _, first, n = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
+        return before[first], words[first], n
 
-    pair_counts = counted(learnt, pairs_of, "pair-counts")
+    pair_counts = counted(learnt, pairs_in, "pair-counts", "before", "word")
     discount = discounts(pair_counts)
-    member = docs.sparkSession.createDataFrame(
-        pa.table({"place": np.arange(size), "count": member_counts.astype(np.int64), "own": own}))
     share = F.get(F.array(*map(F.lit, discount.tolist())), F.least(F.col("n"), F.lit(DISCOUNTED + 1)).cast("int"))
-    seen = (pair_counts.withColumns({"before": F.floor(F.col("key") / size), "word": F.col("key") % size})
-            .join(F.broadcast(member.select(F.col("place").alias("before"), "count")), "before")
-            .join(F.broadcast(member.select(F.col("place").alias("word"), "own")), "word")
-            .withColumn("p", F.coalesce(share, F.lit(1.0)) * F.col("n") / (F.col("count") + 1)))
-    contexts = seen.groupBy("before").agg(((1 - F.sum("p")) / (1 - F.sum("own"))).alias("backoff")).toArrow()
-    backoff = np.ones(size + 1)  # the last is for words that form no pairs
-    backoff[contexts["before"].to_numpy()] = contexts["backoff"].to_numpy()
-    scales = docs.sparkSession.createDataFrame(pa.table({"before": np.arange(size), "scale": np.log10(backoff[:size])}))
-    gains = saved(seen.join(F.broadcast(scales), "before")
-                  .select("key", "n", (F.log10("p") - F.col("scale") - F.log10("own")).alias("gain")), "pair-gains")
-    known_pairs, known_gains = frequent(gains, FREQUENT, "gain")
-    log_backoff = np.log10(backoff)
-    known_places = Places(known_words)
-    place_of = np.append(lookup(members, known_words), -1)
-    log_own = np.log10((np.append(known_counts, 0) + ADDED) / norm)
+    spark, own = docs.sparkSession, (F.col("n") + ADDED) / norm
+    common = spark.createDataFrame(pa.table({"key": np.arange(size), "n": member_counts}))
+    seen = described(pair_counts.select("before", "word", "n", (F.coalesce(share, F.lit(1.0)) * F.col("n")).alias("mass")),
+                     "word", common.select("key", own.alias("own")), word_counts.select("key", own.alias("own")))
+    # The share of its context's count that a pair has is its mass over the count and one.
+    sums = saved(seen.groupBy("before").agg(F.sum("mass").alias("mass"), F.sum("own").alias("own")), "contexts")
+    words = saved(described(sums, "before", common, word_counts)
+                  .select(F.col("before").alias("key"), "n", F.log10((1 - F.col("mass") / (F.col("n") + 1)) / (1 - F.col("own"))).alias("backoff")), "words")
+    common_contexts = words.where("key >= 0").toArrow()
+    log_backoff = np.zeros(size + 1)  # the last is for words that are not frequent
+    log_backoff[common_contexts["key"].to_numpy()] = common_contexts["backoff"].to_numpy()
+
+    scale = (F.log10(F.col("n") + 1) + F.col("backoff")).alias("scale")
+    gains = (described(seen, "before", words.where("key >= 0").select("key", scale), words.where("key < 0").select("key", scale))
+             .select(pair_key().alias("key"), "n", (F.log10("mass") - F.col("scale") - F.log10("own")).alias("gain")))
+    known_pairs, known_gains = frequent(gains, FREQUENT, "gain", counts=pair_counts)
+    log_own = np.log10((np.append(member_counts, 0) + ADDED) / norm)
+    is_known = np.append(member_counts, 0) > 0
     gains_or_none = np.append(known_gains, 0.0)
-    rare_words, rare_pairs = totals["v"] > len(known_words), gains.count() > len(known_pairs)
+    rare_words, rare_pairs = totals["v"] > len(known_words), pair_counts.count() > len(known_pairs)
 
     def read_some(texts: list[str | None]) -> pa.Array:
-        found, unknown = [], []
-        for tokens in map(split, texts):
-            found.append(np.fromiter(map(known_places.__getitem__, tokens), np.int64, len(tokens)))
-            unknown.append([HASHES[tokens[i]] for i in np.flatnonzero(found[-1] < 0).tolist()] if rare_words else None)
-        sizes = np.array([len(f) for f in found])
-        at, text = np.concatenate(found), np.repeat(np.arange(len(texts)), sizes)
-        places = place_of[at]
-        before = contexts_of(places, start, end)
-        # Numbers sorted within each text are found much faster.
-        both = np.sort((text * size**2 + before * size + places)[(places >= 0) & (before >= 0)])
-        owner = both // size**2
-        both -= owner * size**2
-        pair_at = lookup(known_pairs, both)
-
-        def total(of: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.bincount(of, values, len(texts))
-
-        many, rare = pa.list_(pa.int64()), pair_at < 0
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))])
+        numbers = numbered(texts, member_numbers)
+        sizes = np.diff(np.flatnonzero(numbers == end), prepend=-1)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        at = np.where(numbers < 0, size, numbers)
+        keys = pair_keys(contexts_of(numbers, start, end), numbers)
+        # Sorted numbers are found much faster.
+        order = np.argsort(keys)
+        pair_at = np.empty(len(keys), np.int64)
+        pair_at[order] = lookup(known_pairs, keys[order])
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values, len(texts))
+
+        def lists(values: np.ndarray, chosen: np.ndarray, needed: bool) -> pa.Array:
+            if not needed:
+                return pa.nulls(len(texts), pa.list_(pa.int64()))
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(text[chosen], minlength=len(texts)))])
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[chosen]))
+
+        # Every word but the end is the context of the next; the start is that of the first.
         return pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.array(total(text, at >= 0).astype(np.int64)), pa.array(total(text, log_own[at])),
-             pa.array(total(text, log_backoff[before]) + total(owner, gains_or_none[pair_at])), pa.array(unknown, many),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(both[rare])) if rare_pairs else pa.nulls(len(texts), many)],
+            [pa.array(sizes), pa.array(total(is_known[at]).astype(np.int64)), pa.array(total(log_own[at])),
+             pa.array(log_backoff[start] + total(log_backoff[at] + gains_or_none[pair_at])),
+             lists(numbers, numbers < 0, rare_words), lists(keys, pair_at < 0, rare_pairs)],
             ["n_tokens", "n_known", "base_score", "more", "words", "pairs"])
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,more:double,words:array<bigint>,pairs:array<bigint>>")
@@ -214,8 +238,8 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
         return pa.concat_arrays([read_some(texts.slice(i, SCORED_AT_ONCE).to_pylist()) for i in range(0, len(texts), SCORED_AT_ONCE)])
 
     scored = saved(source.select("doc_id", read("text").alias("r")).select("doc_id", F.monotonically_increasing_id().alias("row"), "r.*"), "scored")
-    rarer = (scored.select("row", F.explode("words").alias("key")).join(word_counts, "key")
-             .select("row", F.lit(1).alias("known"), F.log10((F.col("n") + ADDED) / ADDED).alias("base"), F.lit(0.0).alias("gain")))
+    rarer = (scored.select("row", F.explode("words").alias("key")).join(words.where("key < 0"), "key")
+             .select("row", F.lit(1).alias("known"), F.log10((F.col("n") + ADDED) / ADDED).alias("base"), F.col("backoff").alias("gain")))
     rarer = rarer.unionByName(scored.select("row", F.explode("pairs").alias("key")).join(gains, "key")
                               .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
     more = rarer.groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("gain").alias("gain"))

@@ -161,7 +161,9 @@ def test_repeated_bytes_equal_brute_force(docs):
     assert sorted(got) == sorted(expected) and sum(x[2] for x in got) > 5000
 
 
-def test_language_model_equals_brute_force(docs):
+@pytest.mark.parametrize("frequent", [katz.FREQUENT, 12])
+def test_language_model_equals_brute_force(docs, monkeypatch, frequent):
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
     tokens = {i: [" "] + WORD.findall((t or "").translate({k: k + 32 for k in range(65, 91)})) + [""] for i, t, _ in made_up()}
     learnt = [tokens[i] for i, _, _ in made_up() if i % 10]
     counts = collections.Counter(w for t in learnt for w in t[1:])
@@ -191,6 +193,13 @@ def test_language_model_equals_brute_force(docs):
         assert math.isclose(row.score, sum(math.log10(chance(v, w)) for v, w in zip(text, text[1:])), rel_tol=1e-9)
 
 
+def test_pairs_of_rare_words_count_in_a_large_vocabulary(spark):
+    words = [f"w{i}" for i in range(60_000)]
+    rows = [(i, " ".join(words[i::60] * 4), "x") for i in range(60)] + [(100 + i, "seldom together", "x") for i in range(3)]
+    got = {r.doc_id: r for r in katz.log_probability(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()}
+    assert got[100].score > got[100].base_score + 6
+
+
 def test_toxic_wording_is_graded(spark):
     rng = random.Random(5)
     texts = [(i, " ".join(rng.choice("one two three four five six".split()) for _ in range(30)) + " nastyword" * (i % 5 == 0), "x") for i in range(400)]
