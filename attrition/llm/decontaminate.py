@@ -1,11 +1,10 @@
 """Documents that contain passages of a benchmark, exact or edited.
 
 The benchmark is the query set, taken in blocks of bounded size against all
-documents.  A first pass counts in how many documents each word n-gram of
-the block occurs.  Those that are rare for their item become its seeds, so
-each item has seeds however common its wording is.  A second pass
-finds the seeds in the documents and aligns the item with the words around
-each (Smith-Waterman); the share of the item that aligns is the score.
+documents.  Wherever a word n-gram of an item occurs in a document, however
+common it is, the item is aligned with the words around it (Smith-Waterman);
+the share of the item that aligns is the score.  Places where too few of the
+item's words occur to reach the score are passed over.
 
 Defined results: null or empty texts and items match nothing; items with
 fewer words than an n-gram are sought as a whole; repeated item ids are
@@ -23,8 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 N = 3
-#: An n-gram is no seed if it is this many times as common as the item's median.
-COMMON = 4
 #: Items compared in one pass over the documents.
 BLOCK = 20_000
 #: Tokens of the documents that one Python worker remembers.
@@ -68,15 +65,15 @@ class Items:
         self.size = len(vocabulary)
         self.numbers = Numbers(vocabulary)
         self.words = [np.array([vocabulary[w] for w in words if w], np.int64) for words in split]
-        self.grams = [self.keys(words) for words in self.words]
-        self.known = np.unique(np.concatenate([np.zeros(0, np.int64), *self.grams]))
+        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for item, words in enumerate(self.words):
+            for place, key in enumerate(self.keys(words).tolist()):
+                self.seeds[key].append((item, place))
+        self.known = np.array(sorted(self.seeds), np.int64)
 
     def keys(self, words: np.ndarray) -> np.ndarray:
-        """One number per n-gram of a short or long run of words; 0 where a
-        word is in no item."""
+        """One number per n-gram of a run of words; 0 where a word is in no item."""
         base = self.size + 1
-        if 0 < len(words) < N and words.all():
-            return np.array([-reduce(lambda key, word: key * base + int(word), words, 0)])
         if len(words) < N:
             return np.zeros(0, np.int64)
         parts = [words[i:len(words) - N + 1 + i] for i in range(N)]
@@ -126,35 +123,24 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
-def rare(items: Items, found: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """Seed key -> (item, place) for the n-grams that are not much more common
-    than the item's others: half of them at least, whatever the item's wording
-    or number of copies, so edits that break some leave others."""
-    seeds: dict[int, set[tuple[int, int]]] = defaultdict(set)
-    for item, keys in enumerate(items.grams):
-        counts = [found.get(key, 0) for key in keys.tolist()]
-        most = COMMON * (1 + float(np.median(counts))) if counts else 0
-        for place, (key, count) in enumerate(zip(keys.tolist(), counts)):
-            if count <= most:
-                seeds[key].add((item, place))
-    return {key: sorted(places) for key, places in seeds.items()}
-
-
-def matches(items: Items, seeds: dict[int, list[tuple[int, int]]], wanted: np.ndarray, text: str, min_score: float) -> list[dict]:
-    """The best alignment of every item that has a seed in the text."""
+def matches(items: Items, text: str, min_score: float) -> list[dict]:
+    """The best alignment of every item that shares an n-gram with the text."""
     words, keys = items.read(text)
     if len(words) < N:
         hits = [(0, i) for i, item in enumerate(items.words) if 0 < len(item) < N and np.array_equal(item, words)]
         return [{"item": i, "score": 1.0, "first_word": 0, "last_word": len(words) - 1} for _, i in hits]
     best: dict[int, tuple[float, int, int]] = {}
     tried: dict[int, int] = {}
-    for at in places_of(keys, wanted).tolist():
-        for item, place in seeds[int(keys[at])]:
+    for at in places_of(keys, items.known).tolist():
+        for item, place in items.seeds[int(keys[at])]:
             size = len(items.words[item])
             if at - place <= tried.get(item, -1):  # the last window covers this copy
                 continue
             low, high = max(0, at - place - size // 2), at - place + size + size // 2
             tried[item] = at - place + size // 4
+            near = set(words[low:high].tolist())
+            if sum(word in near for word in items.words[item].tolist()) < min_score * size:
+                continue
             share, first, last = alignment(items.words[item], words[low:high])
             if share >= min_score and share > best.get(item, (0.0,))[0]:
                 best[item] = (share, low + first, low + last)
@@ -184,22 +170,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
 def block_matches(docs: DataFrame, texts: list[str], doc_id: str, text: str, min_score: float) -> DataFrame:
     passages = tuple(texts)
-    items = Items(passages)
-
-    @F.arrow_udf("array<long>")
-    def occurring(column: pa.Array) -> pa.Array:
-        use = numbered(passages)
-        keys = [use.read(t or "")[1] for t in column.to_pylist()]
-        return pa.array([list(set(k[places_of(k, use.known)].tolist())) for k in keys], pa.list_(pa.int64()))
-
-    counts = (docs.select(F.explode(occurring(text)).alias("gram")).groupBy("gram").count())
-    seeds = rare(items, {r["gram"]: r["count"] for r in counts.toLocalIterator()})
-    wanted = np.array(sorted(seeds), np.int64)
 
     @F.arrow_udf(MATCHES)
     def aligned(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
         use = numbered(passages)
-        return pa.array([matches(use, seeds, wanted, t or "", min_score) for t in column.to_pylist()], kind)
+        return pa.array([matches(use, t or "", min_score) for t in column.to_pylist()], kind)
 
     return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(aligned(text)).alias("m")).select("doc_id", "m.*"))

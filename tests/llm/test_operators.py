@@ -150,6 +150,20 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert decontaminate.contaminated(docs, items.limit(0)).count() == 0
 
 
+def leaks(spark, texts, *items):
+    """(document, item) -> match, for texts and items numbered from 0."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    return {(r.doc_id, r.item_id): r for r in decontaminate.contaminated(docs, benchmark).collect()}
+
+
+def test_many_copies_of_one_edited_passage_are_found(spark):
+    words = [f"w{i}" for i in range(20)]
+    edited = " ".join("other" if i % 5 == 3 else word for i, word in enumerate(words))
+    got = leaks(spark, [f"copy {i} {edited}" for i in range(12)], " ".join(words))
+    assert len(got) == 12 and all(0.6 < r.score < 0.8 for r in got.values())
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     rows = [(i, (t or "").encode()) for i, t, _ in made_up()]
     seen = collections.Counter(b[i:i + 400] for _, b in rows for i in range(len(b) - 399))
