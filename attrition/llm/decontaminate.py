@@ -130,14 +130,17 @@ def matches(items: Items, text: str, min_score: float) -> list[dict]:
         hits = [(0, i) for i, item in enumerate(items.words) if 0 < len(item) < N and np.array_equal(item, words)]
         return [{"item": i, "score": 1.0, "first_word": 0, "last_word": len(words) - 1} for _, i in hits]
     best: dict[int, tuple[float, int, int]] = {}
-    tried: dict[int, int] = {}
+    tried: set[tuple[int, int]] = set()
     for at in places_of(keys, items.known).tolist():
         for item, place in items.seeds[int(keys[at])]:
             size = len(items.words[item])
-            if at - place <= tried.get(item, -1):  # the last window covers this copy
+            # One window covers all copies that begin in the same stretch of the text, or just before the text.
+            stretch = size // 2
+            start = (at - place) // stretch * stretch
+            if (item, start) in tried:
                 continue
-            low, high = max(0, at - place - size // 2), at - place + size + size // 2
-            tried[item] = at - place + size // 4
+            tried.add((item, start))
+            low, high = max(0, start - size // 2), start + stretch + size + size // 2
             near = set(words[low:high].tolist())
             if sum(word in near for word in items.words[item].tolist()) < min_score * size:
                 continue

@@ -164,6 +164,12 @@ def test_many_copies_of_one_edited_passage_are_found(spark):
     assert len(got) == 12 and all(0.6 < r.score < 0.8 for r in got.values())
 
 
+def test_passages_cut_off_by_the_start_of_a_document_are_found(spark):
+    words = [f"w{i}" for i in range(20)]
+    got = leaks(spark, [" ".join(words[1:]), " ".join(words[:1] + words[2:]), " ".join(words[6:]) + " and more"], " ".join(words))
+    assert {key: r.first_word for key, r in got.items()} == {(0, 0): 0, (1, 0): 0, (2, 0): 0}
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     rows = [(i, (t or "").encode()) for i, t, _ in made_up()]
     seen = collections.Counter(b[i:i + 400] for _, b in rows for i in range(len(b) - 399))
