@@ -6,7 +6,8 @@ common it is, the item is aligned with the words around it (Smith-Waterman);
 the share of the item that aligns is the score.  Places where too few of the
 item's words occur to reach the score are passed over.
 
-Defined results: null or empty texts and items match nothing; items with
+Defined results: null or empty texts and items match nothing; tokens without
+letters or digits count neither in items nor in documents; items with
 fewer words than an n-gram are sought as a whole; repeated item ids are
 separate passages.
 """
@@ -42,8 +43,8 @@ def bare(token: str) -> str:
 
 
 class Numbers(dict):
-    """Token -> number of its bare word, 0 for words of no item.  Tokens of the
-    documents are remembered as they come."""
+    """Token -> number of its bare word, 0 for words of no item, -1 for tokens
+    without a word.  Tokens of the documents are remembered as they come."""
 
     def __init__(self, words: dict[str, int]):
         super().__init__()
@@ -52,7 +53,8 @@ class Numbers(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= KNOWN_TOKENS:
             self.clear()
-        number = self[token] = self.words.get(bare(token), 0)
+        word = bare(token)
+        number = self[token] = self.words.get(word, 0) if word else -1
         return number
 
 
@@ -79,11 +81,13 @@ class Items:
         parts = [words[i:len(words) - N + 1 + i] for i in range(N)]
         return np.where(np.minimum.reduce(parts) > 0, reduce(lambda key, part: key * base + part, parts), 0)
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A document's words as numbers and its n-grams' keys."""
+    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A document's words as numbers, their places among its tokens, and its n-grams' keys."""
         tokens = text.split()
         numbers = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
-        return numbers, self.keys(numbers)
+        places = np.flatnonzero(numbers >= 0)
+        words = numbers[places]
+        return words, places, self.keys(words)
 
 
 @lru_cache(maxsize=2)
@@ -125,10 +129,10 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
 
 def matches(items: Items, text: str, min_score: float) -> list[dict]:
     """The best alignment of every item that shares an n-gram with the text."""
-    words, keys = items.read(text)
+    words, places, keys = items.read(text)
     if len(words) < N:
-        hits = [(0, i) for i, item in enumerate(items.words) if 0 < len(item) < N and np.array_equal(item, words)]
-        return [{"item": i, "score": 1.0, "first_word": 0, "last_word": len(words) - 1} for _, i in hits]
+        hits = [i for i, item in enumerate(items.words) if 0 < len(item) < N and np.array_equal(item, words)]
+        return [{"item": i, "score": 1.0, "first_word": int(places[0]), "last_word": int(places[-1])} for i in hits]
     best: dict[int, tuple[float, int, int]] = {}
     tried: set[tuple[int, int]] = set()
     for at in places_of(keys, items.known).tolist():
@@ -146,7 +150,7 @@ def matches(items: Items, text: str, min_score: float) -> list[dict]:
                 continue
             share, first, last = alignment(items.words[item], words[low:high])
             if share >= min_score and share > best.get(item, (0.0,))[0]:
-                best[item] = (share, low + first, low + last)
+                best[item] = (share, int(places[low + first]), int(places[low + last]))
     return [{"item": i, "score": s, "first_word": a, "last_word": b} for i, (s, a, b) in sorted(best.items())]
 
 

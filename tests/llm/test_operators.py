@@ -170,6 +170,11 @@ def test_passages_cut_off_by_the_start_of_a_document_are_found(spark):
     assert {key: r.first_word for key, r in got.items()} == {(0, 0): 0, (1, 0): 0, (2, 0): 0}
 
 
+def test_lone_symbols_do_not_hide_a_passage(spark):
+    got = leaks(spark, ["so 12 + 7 = 19 it is", "- yes -"], "12 + 7 = 19", "yes", "+ = -")
+    assert {key: (r.score, r.first_word, r.last_word) for key, r in got.items()} == {(0, 0): (1, 1, 5), (1, 1): (1, 1, 1)}
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     rows = [(i, (t or "").encode()) for i, t, _ in made_up()]
     seen = collections.Counter(b[i:i + 400] for _, b in rows for i in range(len(b) - 399))
