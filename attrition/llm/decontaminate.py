@@ -27,6 +27,9 @@ N = 3
 BLOCK = 20_000
 #: Tokens of the documents that one Python worker remembers.
 KNOWN_TOKENS = 500_000
+#: Items of up to ``SHORT`` words must align in full; from ``LONG`` words on the
+#: score asked for is enough, and in between the share needed falls evenly.
+SHORT, LONG = 8, 15
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 MATCHES = "array<struct<item:int,score:double,first_word:int,last_word:int>>"
 
@@ -127,6 +130,12 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
+def needed(size: int, min_score: float) -> float:
+    """The share of an item of ``size`` words that must align: a few words in a
+    row are common wording, and would make up much of a short item."""
+    return 1 - (1 - min_score) * min(max(size - SHORT, 0) / (LONG - SHORT), 1)
+
+
 def matches(items: Items, text: str, min_score: float) -> list[dict]:
     """The best alignment of every item that shares an n-gram with the text."""
     words, places, keys = items.read(text)
@@ -145,11 +154,12 @@ def matches(items: Items, text: str, min_score: float) -> list[dict]:
                 continue
             tried.add((item, start))
             low, high = max(0, start - size // 2), start + stretch + size + size // 2
+            least = needed(size, min_score)
             near = set(words[low:high].tolist())
-            if sum(word in near for word in items.words[item].tolist()) < min_score * size:
+            if sum(word in near for word in items.words[item].tolist()) < least * size:
                 continue
             share, first, last = alignment(items.words[item], words[low:high])
-            if share >= min_score and share > best.get(item, (0.0,))[0]:
+            if share >= least and share > best.get(item, (0.0,))[0]:
                 best[item] = (share, int(places[low + first]), int(places[low + last]))
     return [{"item": i, "score": s, "first_word": a, "last_word": b} for i, (s, a, b) in sorted(best.items())]
 
@@ -157,7 +167,8 @@ def matches(items: Items, text: str, min_score: float) -> list[dict]:
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text", min_score: float = 0.5) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word) for every document and
-    benchmark item of which at least ``min_score`` aligns with it."""
+    benchmark item of which at least ``min_score`` aligns with it, or more if
+    the item is short."""
     spark = docs.sparkSession
     found = None
     rows, more = [], benchmark.select(item_id, item_text).toLocalIterator()

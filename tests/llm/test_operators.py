@@ -175,6 +175,11 @@ def test_lone_symbols_do_not_hide_a_passage(spark):
     assert {key: (r.score, r.first_word, r.last_word) for key, r in got.items()} == {(0, 0): (1, 1, 5), (1, 1): (1, 1, 1)}
 
 
+def test_common_phrases_of_short_items_are_no_match(spark):
+    texts = ["Lyon is the capital of good food", "What is the capital of Peru?", "Quiz: what is the capital of France?"]
+    assert set(leaks(spark, texts, "What is the capital of France?")) == {(2, 0)}
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     rows = [(i, (t or "").encode()) for i, t, _ in made_up()]
     seen = collections.Counter(b[i:i + 400] for _, b in rows for i in range(len(b) - 399))
