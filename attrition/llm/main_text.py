@@ -28,11 +28,14 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img ins kb
                    "strong sub sup time tt u var wbr br acronym del".split())
 #: Elements that never hold the article's own text.
 ASIDE = frozenset("head nav footer aside form button select menu dialog svg object canvas audio video math".split()) | RAW
-#: Words in class, id or role that mark such elements.
+#: Class, id or role names that mark such elements, unless these hold the article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
                         "notice notices popup promo promotion related replies reply search share sharing sidebar social "
                         "sponsor sponsored subscribe toolbar widget".split())
+#: Words that say no more than the place or form of an element, as in "site-footer".
+LAYOUT = frozenset("area bar block bottom box container global inner item left links list main outer page primary right secondary "
+                   "section site top wrapper".split())
 #: Opening one of these ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
@@ -40,21 +43,43 @@ HOLDERS = frozenset("ul ol dl table".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags")
+    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags")
 
-    def __init__(self, tag: str, parent: Element | None, skip: bool = False):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
+        self.tag, self.parent, self.aside = tag, parent, aside
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
-def is_aside(tag: str, attributes: str, inside: list[Element]) -> bool:
-    if tag in ASIDE:
-        return True
-    names = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in attributes else ()
-    if ASIDE_NAMES.intersection(names) and tag not in ("body", "html", "article", "main"):
-        return True
-    return (tag == "header" or "header" in names) and not any(e.tag in ("article", "main") for e in inside)
+def in_article(inside: list[Element]) -> bool:
+    return any(e.tag in ("article", "main") for e in inside)
+
+
+def is_named_aside(tag: str, attributes: str, inside: list[Element]) -> bool:
+    """Whether a whole name says so: "sidebar" and "left-sidebar" do, "with-sidebar" does not."""
+    if "=" not in attributes or tag in ("body", "html", "article", "main"):
+        return False
+    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name)) - LAYOUT
+        if words and (words <= ASIDE_NAMES or words == {"header"} and not in_article(inside)):
+            return True
+    return False
+
+
+def drop_named_asides(root: Element) -> None:
+    """Removes them, but for those that hold most of the text in article and
+    main elements or, on pages without these, most of all text."""
+    found = elements(root)
+    if not any(e.aside for e in found):
+        return
+    chars: dict[int, int] = {}
+    own: dict[int, int] = {}
+    for e in reversed(found):
+        chars[id(e)] = sum(len(part.strip()) if isinstance(part, str) else chars[id(part)] for part in e.parts)
+        own[id(e)] = chars[id(e)] if e.tag in ("article", "main") else sum(own[id(part)] for part in e.parts if isinstance(part, Element))
+    held = own if own[id(root)] else chars
+    for e in found:
+        e.parts = [part for part in e.parts if isinstance(part, str) or not part.aside or 2 * held[id(part)] > held[id(root)]]
 
 
 def parse(html: str) -> Element:
@@ -89,11 +114,12 @@ def parse(html: str) -> Element:
             if stack[depth].tag in ends:
                 del stack[depth:]
                 break
-        element = Element(tag, stack[-1], is_aside(tag, attributes, stack))
-        if not element.skip:
+        element = Element(tag, stack[-1], is_named_aside(tag, attributes, stack))
+        if tag not in ASIDE and (tag != "header" or in_article(stack)):
             stack[-1].parts.append(element)
         if tag not in VOID:
             stack.append(element)
+    drop_named_asides(root)
     return root
 
 

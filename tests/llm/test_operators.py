@@ -244,6 +244,9 @@ def test_toxic_wording_is_graded(spark):
     (None, ""), ("", ""), ("<nav><a href=x>menu</a></nav>", ""),
     ("<body><nav>menu</nav><article><h1>A &amp; B</h1><p><b>one\n two.<br><p>three</p></article><footer>end</footer>", "A & B\n\none two.\n\nthree"),
     ("<div class='comments'><p>a reader's words</p></div><div id=main><p>The article itself.</p><p>More of it &am", "The article itself.\n\nMore of it &am"),
+    ("<div class='content with-sidebar'><article><p>The article.</p></article><div class='left-sidebar'>Aside</div></div>", "The article."),
+    ("<div id='search-result'><p>All that was found.</p></div><div class=ad>Buy</div>", "All that was found."),
+    ("<div class=sidebar><main><p>The article.</p></main></div><div id=comments><p>A reader's much longer words</p></div>", "The article."),
     ("<script>var a='<p>no</p>'</script><p>yes", "yes")])
 def test_main_text(html, text):
     assert main_text.extract(html or "") == text
