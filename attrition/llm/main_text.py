@@ -157,8 +157,14 @@ def density(element: Element, body: Element) -> float:
                               math.log(chars / links * tags / link_tags + math.e), 0.0)
 
 
+def is_menu(part: Element | str) -> bool:
+    """Whether it has several links that make up most of its text."""
+    return isinstance(part, Element) and part.link_tags > 1 and 2 * part.link_chars > part.chars
+
+
 def article(root: Element) -> Element:
-    """The element that holds the main text."""
+    """The element that holds the main text.  An ``article`` around the densest
+    text belongs to it as a whole; of what stands beside it, menus do not."""
     found = elements(root)
     count(found)
     body = next((e for e in found if e.tag == "body"), root)
@@ -170,14 +176,18 @@ def article(root: Element) -> Element:
     while path[-1] is not body and path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(dense.get(id(e), math.inf) for e in path)
-    for below, above in zip(path, path[1:]):
+    whole = next((i for i, e in enumerate(path) if e.tag == "article"), 0)
+    top = whole
+    for i, (below, above) in enumerate(zip(path, path[1:]), 1):
         if any(isinstance(part, Element) and part is not below and dense.get(id(part), 0.0) >= threshold > 0 for part in above.parts):
-            best = above
-    return best
+            top = max(top, i)
+    for below, above in zip(path[whole:top], path[whole + 1:top + 1]):
+        above.parts = [part for part in above.parts if part is below or not is_menu(part)]
+    return path[top]
 
 
 def text_blocks(top: Element) -> list[str]:
-    """Texts of the blocks in page order; lists of links are left out."""
+    """Texts of the blocks in page order."""
     blocks: list[list[str]] = [[]]
     todo: list[Element | str | None] = [top]
     while todo:
@@ -190,7 +200,7 @@ def text_blocks(top: Element) -> list[str]:
             blocks[-1].append(" " if part.tag == "br" else "")
         elif part.tag in INLINE:
             todo += reversed(part.parts)
-        elif part is top or part.link_tags < 2 or 2 * part.link_chars <= part.chars:
+        else:
             blocks.append([])
             todo += [None, *reversed(part.parts)]
     return [text for block in blocks if (text := " ".join("".join(block).split()))]

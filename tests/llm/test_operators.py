@@ -247,6 +247,10 @@ def test_toxic_wording_is_graded(spark):
     ("<div class='content with-sidebar'><article><p>The article.</p></article><div class='left-sidebar'>Aside</div></div>", "The article."),
     ("<div id='search-result'><p>All that was found.</p></div><div class=ad>Buy</div>", "All that was found."),
     ("<div class=sidebar><main><p>The article.</p></main></div><div id=comments><p>A reader's much longer words</p></div>", "The article."),
+    ("<article><div><p>The article itself.</p><p><a href=a>One</a>, <a href=b>two</a></p></div><ul><li><a href=c>Source 1</a><li><a href=d>Source 2</a></ul></article>",
+     "The article itself.\n\nOne, two\n\nSource 1\n\nSource 2"),
+    ("<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><p>The article itself, at some length.</p><p>More of it.</p></div><div><p>And its last part.</p></div>",
+     "The article itself, at some length.\n\nMore of it.\n\nAnd its last part."),
     ("<script>var a='<p>no</p>'</script><p>yes", "yes")])
 def test_main_text(html, text):
     assert main_text.extract(html or "") == text
