@@ -9,6 +9,7 @@ last keep the columns of ``documents``; the last adds the pieces' ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition.llm import decontaminate, jobs, line_dedup, pieces, quality, simhash
 from attrition.llm.scratch import new_folder, saved
@@ -25,10 +26,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with near-equal fingerprints, the one with the smallest id
-    stays; rows without an id all stay."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """Of documents with near-equal fingerprints, one row stays: that with the
+    smallest id, then text hash; a missing id comes last."""
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
+    found = simhash.near_duplicates(keyed, doc_id="row_key").groupBy(F.col("doc_id").alias("row_key"))
+    copies = saved(found.agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n")).where("row_key <> first or n > 1"), "copies")
+    # Only rows that repeat both id and text are left to be told apart.
+    repeated = keyed.join(copies.where("row_key = first"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(copies, "row_key", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from attrition.llm import decontaminate, katz, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
 from attrition.llm.scratch import new_folder
 
@@ -140,6 +141,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r.component_id == first[group[r.fingerprint]] for r in rows)
 
 
+def test_one_row_stays_of_near_duplicates_whatever_their_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, one), (2, two), (None, three)]))
+
+
 def test_edited_benchmark_passages_are_found(spark, docs):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix poison in a tall glass jar"
     edited = item.replace("lazy", "sleepy").replace("seven ", "").replace("tall", "very tall")
