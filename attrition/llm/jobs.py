@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import decontaminate, katz, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
+from attrition.llm import bpe, decontaminate, katz, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
 from attrition.llm.scratch import new_folder
 from attrition.sources.tables import table_path
 
@@ -89,3 +89,17 @@ def document_log_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = katz.log_probability(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_vocabulary(folder: str | None = None) -> str:
+    """The 50k byte-level tokenizer in ``folder``, by default ``$TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded by byte-level BPE: number of ids and digests of both."""
+    definition = byte_vocabulary()
+    encoded = bpe.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), definition)
+    digests = encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return bpe.decode_ids(digests, definition).select("doc_id", "n_tokens", "ids_sha256", sha256("text").alias("decoded_sha256"))
