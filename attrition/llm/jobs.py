@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import bpe, decontaminate, katz, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram
+from attrition.llm import bpe, decontaminate, katz, lexical, line_dedup, main_text, pieces, quality, repeats, simhash, toxicity, unigram, whitening
 from attrition.llm.scratch import new_folder
 from attrition.sources.tables import table_path
 
@@ -103,3 +103,13 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), definition)
     digests = encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return bpe.decode_ids(digests, definition).select("doc_id", "n_tokens", "ids_sha256", sha256("text").alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components, each with unit variance."""
+    return whitening.whitened(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item."""
+    return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
