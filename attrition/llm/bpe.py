@@ -25,6 +25,8 @@ import hashlib
 import json
 import os
 import re
+from array import array
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -39,8 +41,8 @@ from attrition.llm.scratch import saved
 #: Most words that are broadcast, and the longest of them.
 FREQUENT, FREQUENT_LENGTH = 400_000, 48
 #: Distinct words that one task counts before it passes its counts on.
-COUNTED_AT_ONCE = 500_000
-#: Texts whose ids are put together at a time.
+COUNTED_AT_ONCE = 250_000
+#: Texts that are worked on at a time.
 TEXTS_AT_ONCE = 500
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -66,16 +68,11 @@ class Vocabulary:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-
-    def words(self, text: str) -> list[str]:
-        """Parts of the text whose ids, put together, are the text's ids."""
-        if self.added is None or not self.added.search(text):
-            return WORD.findall(text)
-        parts = self.added.split(text)
-        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else WORD.findall(part))]
+        #: How ids are stored on the way; two bytes hold those of most vocabularies.
+        self.unit = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.library.encode_batch_fast(words, add_special_tokens=False)]
+        return [np.array(found.ids, self.unit).tobytes() for found in self.library.encode_batch_fast(words, add_special_tokens=False)]
 
     def pieces(self) -> pa.Array:
         """The bytes of every id, in the order of the ids."""
@@ -92,31 +89,45 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def _texts(batch: pa.RecordBatch, column: str):
-    for value in batch.column(column):
-        yield value.as_py() or ""
+def split_words(text: str | None, added: re.Pattern | None) -> list[str]:
+    """Parts of the text whose ids, put together, are the text's ids.
+
+    ``added`` finds the tokens that are cut out before the text is split.
+    """
+    if not text:
+        return []
+    if added is None or not added.search(text):
+        return WORD.findall(text)
+    parts = added.split(text)
+    return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else WORD.findall(part))]
+
+
+def _parts(batches):
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
 
 
-def _numbers(words: list[str]) -> dict[str, str]:
-    """One character per word; the first stands for words that have none."""
-    characters = (chr(i if i < 0xD800 else i + 0x800) for i in range(1, len(words) + 1))
-    return dict(zip(words, characters))
+def _numbers(words: list[str]) -> dict[str, int]:
+    """A code point per word, from 1 on; surrogates are none."""
+    return {word: i if i < 0xD800 else i + 0x800 for i, word in enumerate(words, 1)}
 
 
 def frequent_words(docs: DataFrame, text: str, definition: str, most: int) -> list[str]:
     """Up to ``most`` of the most frequent words, the most frequent first."""
+    added = vocabulary(definition).added
+
     def counts(batches):
-        from collections import Counter
-        words, found = vocabulary(definition).words, Counter()
+        found = Counter()
 
         def passed_on():
             # A word that occurs once here is no candidate on this task's account.
             often = [(w, n) for w, n in found.items() if n > 1 and len(w) <= FREQUENT_LENGTH]
             return pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
-        for batch in batches:
-            for value in _texts(batch, text):
-                found.update(words(value))
+        for batch in _parts(batches):
+            for value in batch.column(0).to_pylist():
+                found.update(split_words(value, added))
             if len(found) > COUNTED_AT_ONCE:
                 yield passed_on()
                 found.clear()
@@ -145,27 +156,28 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     docs = docs.drop("ids") if text != "ids" else docs
     known = frequent_words(docs, text, definition, frequent)
-    ids = vocabulary(definition).encode(known)
+    tokenizer = vocabulary(definition)
+    ids, unit, added = tokenizer.encode(known), tokenizer.unit, tokenizer.added
     # Number 0 has no ids of its own: it marks the places of all other words.
-    sizes = np.array([0] + [len(x) // 4 for x in ids], np.int64)
+    sizes = np.array([0] + [len(x) // unit.itemsize for x in ids], np.int64)
     numbers = spark.sparkContext.broadcast(_numbers(known))
-    table = spark.sparkContext.broadcast((np.frombuffer(b"".join(ids), "<u4"), sizes, np.cumsum(sizes) - sizes))
+    table = spark.sparkContext.broadcast((np.frombuffer(b"".join(ids), unit), sizes, np.cumsum(sizes) - sizes))
 
-    def key(row_id, value: str) -> bytes:
+    def key(row_id, value: str | None) -> bytes:
         """Names the row by its content, so that a repeated task names it alike."""
-        return hashlib.blake2b(f"{row_id}\0{value}".encode(), digest_size=16).digest()
+        return hashlib.blake2b(f"{row_id}\0{value}".encode(), digest_size=12).digest()
 
     def rare_words(batches):
-        split, number = vocabulary(definition).words, numbers.value
-        for batch in batches:
+        number = numbers.value
+        for batch in _parts(batches):
             names, places, words = [], [], []
-            for row_id, value in zip(batch.column(0).to_pylist(), _texts(batch, text)):
-                rare = [word for word in split(value) if word not in number]
+            for row_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                rare = [word for word in split_words(value, added) if word not in number]
                 if rare:
                     names += [key(row_id, value)] * len(rare)
-                    places += range(len(rare))
+                    places += [place.to_bytes(4, "big") for place in range(len(rare))]
                     words += rare
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(places, pa.int32()), pa.array(words, pa.string())], ["row", "place", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(places, pa.binary()), pa.array(words, pa.string())], ["row", "place", "word"])
 
     def encode_words(batches):
         encode = vocabulary(definition).encode
@@ -178,47 +190,47 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
             found = ([last_ids] if again else []) + encode(distinct[again:])
             if distinct:
                 last, last_ids = distinct[-1], found[-1]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), pa.array(found, pa.binary()).take(words.indices)], ["row", "place", "ids"])
+            ids = pa.array(found, pa.binary()).take(words.indices)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pc.binary_join_element_wise(batch.column("place"), ids, b"")], ["row", "placed"])
 
     kept = [c for c in docs.columns if c != text]
     fields = [docs.schema[c] for c in kept]
     numbered_schema = StructType([*fields]).add("_row", BinaryType()).add("_words", StringType())
 
     def number_words(batches):
-        split, number = vocabulary(definition).words, numbers.value.get
-        for batch in batches:
+        number = numbers.value.get
+        for batch in _parts(batches):
             names, words = [], []
-            for row_id, value in zip(batch.column(doc_id).to_pylist(), _texts(batch, text)):
+            for row_id, value in zip(batch.column(doc_id).to_pylist(), batch.column(text).to_pylist()):
                 names.append(key(row_id, value))
-                words.append("".join([number(word, "\0") for word in split(value)]))
+                words.append(array("I", [number(word, 0) for word in split_words(value, added)]).tobytes().decode("utf-32-le"))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(names, pa.binary()), pa.array(words, pa.string())], [*kept, "_row", "_words"])
 
     def put_together(batches):
         flat, sizes, starts = table.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                texts = batch.column("_words").to_pylist()
-                codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
-                codes -= 0x800 * (codes >= 0xE000)
-                size, start = sizes[codes], starts[codes]
-                rare = [x for found in batch.column("_ids").to_pylist() if found for x in found]
-                places = np.flatnonzero(codes == 0)
-                rare_sizes = np.array([len(x) // 4 for x in rare], np.int64)
-                size[places], start[places] = rare_sizes, len(flat) + np.cumsum(rare_sizes) - rare_sizes
-                source = np.concatenate([flat, np.frombuffer(b"".join(rare), "<u4")])
-                ends = np.cumsum(size)
-                ids = source[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-                borders = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
-                packed = pa.array([ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [packed], [*kept, "ids"])
-
-    rare = (docs.select(doc_id, text).mapInArrow(rare_words, "row binary, place int, word string")
-            .repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "row binary, place int, ids binary")
-            .groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set(F.struct("place", "ids"))).alias("_ids")))
+        for batch in _parts(batches):
+            texts = batch.column("_words").to_pylist()
+            codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+            codes -= 0x800 * (codes >= 0xE000)
+            size, start = sizes[codes], starts[codes]
+            rare = [x[4:] for found in batch.column("_placed").to_pylist() if found for x in found]
+            places = np.flatnonzero(codes == 0)
+            rare_sizes = np.array([len(x) // unit.itemsize for x in rare], np.int64)
+            size[places], start[places] = rare_sizes, len(flat) + np.cumsum(rare_sizes) - rare_sizes
+            source = np.concatenate([flat, np.frombuffer(b"".join(rare), unit)])
+            ends = np.cumsum(size)
+            ids = source[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)].astype("<u4")
+            borders = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
+            packed = pa.array([ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [packed], [*kept, "ids"])
+
+    rare = (docs.select(doc_id, text).mapInArrow(rare_words, "row binary, place binary, word string")
+            .repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "row binary, placed binary")
+            # Collected only after the exchange: single ids take less room there than lists.
+            .repartition("row").groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("placed")).alias("_placed")))
     numbered = docs.mapInArrow(number_words, numbered_schema)
-    joined = numbered.join(rare.select("_row", F.col("_ids.ids").alias("_ids")), "_row", "left")
-    return joined.select(*kept, "_words", "_ids").mapInArrow(put_together, StructType([*fields]).add("ids", BinaryType()))
+    joined = numbered.join(rare, "_row", "left")
+    return joined.select(*kept, "_words", "_placed").mapInArrow(put_together, StructType([*fields]).add("ids", BinaryType()))
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -232,14 +244,12 @@ def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", text: str
     kept = [c for c in encoded.columns if c != text]
 
     def join_pieces(batches):
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                packed = [x or b"" for x in batch.column(ids).to_pylist()]
-                found = pieces.value.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
-                ends = np.cumsum([0] + [len(x) // 4 for x in packed])
-                texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), found), pa.scalar(b"", pa.large_binary()))
-                decoded = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [decoded], [*kept, text])
+        for batch in _parts(batches):
+            packed = [x or b"" for x in batch.column(ids).to_pylist()]
+            found = pieces.value.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+            ends = np.cumsum([0] + [len(x) // 4 for x in packed])
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), found), pa.scalar(b"", pa.large_binary()))
+            decoded = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [decoded], [*kept, text])
 
     return encoded.mapInArrow(join_pieces, StructType([encoded.schema[c] for c in kept]).add(text, StringType()))
