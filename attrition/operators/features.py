@@ -31,11 +31,11 @@ NUMERIC_FEATURES = (
 )
 
 
-def recent_activity(ca: DataFrame, months: int = 6) -> DataFrame:
+def recent_activity(ca: DataFrame, months: int = 6, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Each customer's ``months`` newest rows with ``month_rank`` (1 = newest)."""
-    return (ca.withColumn("month_rank", newest_first_rank())
+    return (ca.withColumn("month_rank", newest_first_rank(by))
             .filter(F.col("month_rank") <= months)
-            .select("customer_id", "activity_month", "month_rank", "total_spend", "transaction_count",
+            .select(*by, "activity_month", "month_rank", "total_spend", "transaction_count",
                     "rewards_redeemed_flag", "customer_support_calls", "late_payment_flag"))
 
 
@@ -51,12 +51,13 @@ def _ratio(recent: str, prior: str):
     return F.when((p > 0) & r.isNotNull(), r / p).otherwise(F.lit(1.0))
 
 
-def activity_features(ca: DataFrame, window: int = 6, recent: int = 3) -> DataFrame:
-    """Window totals, means and trend ratios per customer with current activity."""
-    ranked = recent_activity(ca, window)
+def activity_features(ca: DataFrame, window: int = 6, recent: int = 3, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Window totals, means and trend ratios per customer with current activity
+    (or per ``by``, when ``ca`` holds several states of every customer)."""
+    ranked = recent_activity(ca, window, by)
     is_recent = F.col("month_rank") <= recent
     is_prior = F.col("month_rank") > recent
-    agg = ranked.groupBy("customer_id").agg(
+    agg = ranked.groupBy(*by).agg(
         _mean("total_spend").alias("avg_spend_last_6m"),
         F.sum("total_spend").cast("double").alias("total_spend_last_6m"),
         _mean("transaction_count").alias("avg_txn_count_last_6m"),

@@ -13,14 +13,14 @@ def by_month():
     return Window.partitionBy("customer_id").orderBy("activity_month")
 
 
-def newest_first():
-    return Window.partitionBy("customer_id").orderBy(F.col("activity_month").desc())
+def newest_first(by=("customer_id",)):
+    return Window.partitionBy(*by).orderBy(F.col("activity_month").desc())
 
 
 def running():
     return by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def newest_first_rank():
+def newest_first_rank(by=("customer_id",)):
     """1 for each customer's newest month, 2 for the one before, and so on."""
-    return F.row_number().over(newest_first())
+    return F.row_number().over(newest_first(by))

@@ -40,11 +40,20 @@ SUPPORT_TICKETS = T.StructType([
     T.StructField("resolved", T.IntegerType()),
 ])
 
+RETENTION_CONTACTS = T.StructType([
+    T.StructField("contact_id", T.LongType(), False),
+    T.StructField("customer_id", T.LongType(), False),
+    T.StructField("contacted_at", T.TimestampType(), False),
+    T.StructField("offer", T.StringType()),
+    T.StructField("accepted", T.IntegerType()),
+])
+
 BY_NAME = {
     "customers": CUSTOMERS,
     "churn_labels": CHURN_LABELS,
     "monthly_activity": MONTHLY_ACTIVITY,
     "support_tickets": SUPPORT_TICKETS,
+    "retention_contacts": RETENTION_CONTACTS,
 }
 
 # The parsed, validated activity row: activity_month is a date.

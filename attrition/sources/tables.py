@@ -43,6 +43,11 @@ def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "support_tickets")
 
 
+def retention_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts by the retention desk, each once even if it was logged twice."""
+    return read_table(spark, data_dir, "retention_contacts").dropDuplicates(["contact_id"])
+
+
 def use_namespace(spark: SparkSession, catalog: str | None = None, database: str | None = None) -> None:
     """Select the session's current catalog and database, so unqualified
     table names resolve there (the catalog API, not SQL ``USE``)."""

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "churn_labels", "monthly_activity", "support_tickets")
+TABLES = ("customers", "churn_labels", "monthly_activity", "support_tickets", "retention_contacts")
 
 
 def norm(v):
