@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from attrition.operators import analyses as A
 from attrition.operators import evaluation as E
+from attrition.operators import explain as X
 from attrition.operators import features as FE
 from attrition.operators import models as M
 from attrition.plans.pipeline import features_in_plan
 from attrition.sources import tables as T
 from attrition.sources.activity import current_activity
+from attrition.sources.model_store import save_model
 from attrition.sources.sinks import export_csv
 from attrition.sources.storage import dataset_root, write_snapshot
 
@@ -247,6 +249,18 @@ def rule_segment_vs_model_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.rule_segment_vs_model_tier(churn_risk_scoring(spark, data_dir), A.risk_segments(ca))
 
 
+def save_forest(spark: SparkSession, data_dir: str, run: TrainingRun) -> str:
+    """Save the run's forest with the card types its inputs are encoded by."""
+    return save_model(spark, run.forest, f"{model_dir(spark, data_dir)}/forest", levels=list(run.enc.levels))
+
+
+def customer_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered every scored customer's churn probability."""
+    run = train_models(spark, data_dir)
+    leaves = X.read_leaves(spark, save_forest(spark, data_dir, run))
+    return X.explain(M.test_rows(run.matrix), leaves, run.enc.names)
+
+
 def write_exports(spark: SparkSession, run: TrainingRun, metrics: DataFrame, out_root: str) -> dict[str, str]:
     """Write metrics, importances and risk predictions as CSV with headers.
 
