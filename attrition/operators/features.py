@@ -124,8 +124,13 @@ def customer_features(ca: DataFrame, customers: DataFrame, labels: DataFrame,
     is by default a hash of the key, so it is the same on every run and
     cluster size; ``split_method="rand"`` uses Spark's seeded ``rand``.
     """
-    feats = activity_features(ca)
-    out = (feats
+    return with_profile(activity_features(ca), customers, labels, train_fraction, seed, split_method)
+
+
+def with_profile(features: DataFrame, customers: DataFrame, labels: DataFrame,
+                 train_fraction: float = 0.8, seed: int = 42, split_method: str = "hash") -> DataFrame:
+    """The feature table from the activity features of each customer."""
+    out = (features
            .join(customers.select("customer_id", "age", "card_type", "home_state"), "customer_id", "left")
            .join(labels.select("customer_id", "is_churned"), "customer_id", "left")
            .withColumn("dataset_split", split_label("customer_id", train_fraction, seed, split_method)))

@@ -129,3 +129,11 @@ def offer_outcomes(contacts: DataFrame, ca: DataFrame, labels: DataFrame, months
         F.sum(c).alias(c) for c in ("contacts", "accepted", "answered", "left", "followed", "change", "changes")])
     return total.select("offer", "contacts", "customers", pct("accepted", "answered").alias("accepted_pct"),
                         pct("left", "followed").alias("churned_3m_pct"), round_mean("change", "changes").alias("spend_change"))
+
+
+def with_latest_contact(scores: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``scores`` with the time and offer of each member's latest contact."""
+    latest = contacts.groupBy("customer_id").agg(
+        F.max(F.struct("contacted_at", "contact_id", strip_lower("offer").alias("offer"))).alias("_latest"))
+    return scores.join(latest, "customer_id", "left").select(
+        *scores.columns, F.col("_latest.contacted_at").alias("last_contacted_at"), F.col("_latest.offer").alias("last_offer"))

@@ -14,6 +14,7 @@ import math
 import uuid
 from dataclasses import dataclass
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from attrition.operators import models as M
 from attrition.plans.pipeline import features_in_plan
 from attrition.sources import tables as T
 from attrition.sources.activity import current_activity
-from attrition.sources.model_store import save_model
+from attrition.sources.model_store import save_model, saved_model
 from attrition.sources.sinks import export_csv
 from attrition.sources.storage import dataset_root, write_snapshot
 
@@ -249,16 +250,23 @@ def rule_segment_vs_model_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.rule_segment_vs_model_tier(churn_risk_scoring(spark, data_dir), A.risk_segments(ca))
 
 
-def save_forest(spark: SparkSession, data_dir: str, run: TrainingRun) -> str:
-    """Save the run's forest with the card types its inputs are encoded by."""
-    return save_model(spark, run.forest, f"{model_dir(spark, data_dir)}/forest", levels=list(run.enc.levels))
+def saved_forest(spark: SparkSession, data_dir: str) -> tuple[RandomForestClassificationModel, M.Encoding]:
+    """The forest that scores customers month after month, with its encoding:
+    trained and saved on first use, loaded from the shared folder afterwards."""
+    store = f"{model_dir(spark, data_dir)}/forest"
+    known = saved_model(spark, store)
+    if known is None:
+        run = train_models(spark, data_dir)
+        save_model(spark, run.forest, store, levels=list(run.enc.levels))
+        return run.forest, run.enc
+    return RandomForestClassificationModel.load(known["path"]), M.Encoding(tuple(known["levels"]))
 
 
 def customer_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature raised or lowered every scored customer's churn probability."""
     run = train_models(spark, data_dir)
-    leaves = X.read_leaves(spark, save_forest(spark, data_dir, run))
-    return X.explain(M.test_rows(run.matrix), leaves, run.enc.names)
+    path = save_model(spark, run.forest, f"{model_dir(spark, data_dir)}/explained_forest", levels=list(run.enc.levels))
+    return X.explain(M.test_rows(run.matrix), X.read_leaves(spark, path), run.enc.names)
 
 
 def write_exports(spark: SparkSession, run: TrainingRun, metrics: DataFrame, out_root: str) -> dict[str, str]:

@@ -6,16 +6,11 @@ again resumes from its checkpoint and, with no new files, changes nothing.
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.operators import models as M
-from attrition.plans.modelling import model_dir, train_models
+from attrition.plans.modelling import saved_forest
 from attrition.sources import tables as T
-from attrition.sources.storage import dataset_root, read_latest, write_snapshot
+from attrition.sources.storage import dataset_root
 from attrition.streaming import feeds
 from attrition.streaming.scoring import ScoreTable
 
@@ -64,22 +59,6 @@ def stream_ticket_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                                          _state(spark, data_dir, "stream_ticket_surge_alerts"))
 
 
-def saved_forest(spark: SparkSession, data_dir: str) -> tuple[RandomForestClassificationModel, M.Encoding]:
-    """The trained forest and its encoding, trained and saved on first use and
-    loaded from the shared folder afterwards."""
-    models = f"{model_dir(spark, data_dir)}/forest"
-    published = read_latest(spark, models, "path string, levels string")
-    if published is not None:
-        row = published.first()
-        return RandomForestClassificationModel.load(row["path"]), M.Encoding(tuple(json.loads(row["levels"])))
-    run = train_models(spark, data_dir)
-    path = f"{models}-{uuid.uuid4().hex}"
-    run.forest.write().save(path)
-    # The forest counts as saved once this row, which also holds its levels, is.
-    write_snapshot(spark.createDataFrame([(path, json.dumps(list(run.enc.levels)))], "path string, levels string").coalesce(1), models)
-    return run.forest, run.enc
-
-
 def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore customers whose features change with the fixed trained forest."""
     forest, enc = saved_forest(spark, data_dir)
@@ -91,5 +70,3 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scores.read()
     return out if out is not None else spark.createDataFrame(
         [], "customer_id bigint, churn_probability double, risk_tier string")
-
-

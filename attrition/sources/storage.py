@@ -62,6 +62,12 @@ def _list_versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool
     return sorted(out)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, path) of the folders directly in ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest completed snapshot of ``table``, or None."""
     done = [p for _, p, ok in _list_versions(spark, table) if ok]

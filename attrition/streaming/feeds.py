@@ -2,7 +2,7 @@
 
 Each job reads a feed directory as a stream with its declared schema and
 hands every micro-batch to an idempotent merge (``foreachBatch``).  Progress
-lives in a streaming checkpoint and the merged state in snapshot tables, both
+lives in a streaming checkpoint and the merged state in partitioned tables, both
 under the cluster's shared checkpoint folder, so a job stopped at any point
 resumes where it left off; a batch replayed after a crash merges to the same
 result.  Rows may arrive in any order and months late: every merge keeps the
@@ -25,7 +25,7 @@ from attrition.operators import tickets as TK
 from attrition.sources import schemas
 from attrition.sources.activity import VALUE_COLUMNS, keyed_feed, merge_keyed
 from attrition.sources.current_table import KEYED_COLUMNS, CurrentActivityTable
-from attrition.sources.storage import read_latest, write_snapshot
+from attrition.sources.partitioned import PartitionedTable, by_hash, by_month
 
 ON_TIME_DAYS = 30
 
@@ -51,16 +51,6 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     query.awaitTermination()
 
 
-def _upsert_by_key(spark: SparkSession, table: str, fresh: DataFrame, keys: list[str], touched: DataFrame) -> None:
-    """Replace the rows of ``touched`` keys in ``table`` with ``fresh``."""
-    previous = read_latest(spark, table)
-    if previous is None:
-        merged = fresh
-    else:
-        merged = previous.join(touched, keys, "left_anti").unionByName(fresh.select(*previous.columns))
-    write_snapshot(merged, table)
-
-
 # Activity ------------------------------------------------------------------------
 
 def run_current_activity(spark: SparkSession, feed: str, state: str, max_files: int | None = None,
@@ -82,28 +72,28 @@ def run_current_activity(spark: SparkSession, feed: str, state: str, max_files:
 
 def run_monthly_kpis(spark: SparkSession, feed: str, state: str, max_files: int | None = None) -> DataFrame:
     """Monthly portfolio totals, recomputed for the months each batch touches."""
-    kpis = f"{state}/monthly_kpis"
+    kpis = PartitionedTable(spark, f"{state}/monthly_kpis", by_month("activity_month"))
 
     def derive(table: CurrentActivityTable, keyed: DataFrame) -> None:
         months = keyed.select(F.col("month").alias("activity_month")).distinct()
         ca = table.read().join(months, "activity_month", "left_semi")
-        _upsert_by_key(spark, kpis, A.monthly_portfolio_kpis(ca), ["activity_month"], months)
+        kpis.upsert(A.monthly_portfolio_kpis(ca), ["activity_month"], months)
 
     run_current_activity(spark, feed, state, max_files, derive)
-    return read_latest(spark, kpis)
+    return kpis.read()
 
 
 def run_risk_segments(spark: SparkSession, feed: str, state: str, max_files: int | None = None) -> DataFrame:
     """Rule segments, recomputed for the customers each batch touches."""
-    segments = f"{state}/risk_segments"
+    segments = PartitionedTable(spark, f"{state}/risk_segments", by_hash("customer_id"))
 
     def derive(table: CurrentActivityTable, keyed: DataFrame) -> None:
         who = keyed.select("customer_id").distinct()
         ca = table.read().join(who, "customer_id", "left_semi")
-        _upsert_by_key(spark, segments, A.risk_segments(ca), ["customer_id"], who)
+        segments.upsert(A.risk_segments(ca), ["customer_id"], who)
 
     run_current_activity(spark, feed, state, max_files, derive)
-    return read_latest(spark, segments)
+    return segments.read()
 
 
 def run_churn_features(spark: SparkSession, feed: str, state: str, customers: DataFrame, labels: DataFrame,
@@ -112,18 +102,18 @@ def run_churn_features(spark: SparkSession, feed: str, state: str, customers: Da
 
     ``on_update(features_of_touched_customers)`` runs after each merge.
     """
-    features = f"{state}/churn_features"
+    features = PartitionedTable(spark, f"{state}/churn_features", by_hash("customer_id"))
 
     def derive(table: CurrentActivityTable, keyed: DataFrame) -> None:
         who = keyed.select("customer_id").distinct()
         ca = table.read().join(who, "customer_id", "left_semi")
         fresh = FE.customer_features(ca, customers, labels)
-        _upsert_by_key(spark, features, fresh, ["customer_id"], who)
+        features.upsert(fresh, ["customer_id"], who)
         if on_update is not None:
-            on_update(read_latest(spark, features).join(who, "customer_id", "left_semi"), who)
+            on_update(features.read(features.labels_of(who)).join(who, "customer_id", "left_semi"), who)
 
     run_current_activity(spark, feed, state, max_files, derive)
-    return read_latest(spark, features).select(*FE.FEATURE_COLUMNS)
+    return features.read().select(*FE.FEATURE_COLUMNS)
 
 
 def run_monthly_spend_cutoff(spark: SparkSession, feed: str, state: str, max_files: int | None = None,
@@ -133,27 +123,24 @@ def run_monthly_spend_cutoff(spark: SparkSession, feed: str, state: str, max_fil
     Whether a row is on time depends only on its own month and load time, so
     the result does not depend on arrival order.
     """
-    closed = f"{state}/closed_activity"
-    late = f"{state}/late_rows"
+    closed = CurrentActivityTable(spark, f"{state}/closed_activity")
+    late = PartitionedTable(spark, f"{state}/late_rows", by_month("month"))
     deadline = month_end_micros("month") + F.lit(days) * F.lit(86_400_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = keyed_feed(batch).withColumn("_on_time", F.unix_micros("loaded_at") <= deadline).persist()
-        on_time = keyed.filter("_on_time").drop("_on_time")
-        prev = read_latest(spark, closed)
-        combined = on_time if prev is None else prev.select(*KEYED_COLUMNS).unionByName(on_time)
-        write_snapshot(merge_keyed(combined).select(*KEYED_COLUMNS), closed)
-        too_late = keyed.filter(~F.col("_on_time")).drop("_on_time")
-        prev_late = read_latest(spark, late)
-        all_late = too_late if prev_late is None else prev_late.unionByName(too_late)
-        write_snapshot(all_late.distinct(), late)
+        closed.merge_keyed(keyed.filter("_on_time").drop("_on_time"))
+        too_late = keyed.filter(~F.col("_on_time")).select(*KEYED_COLUMNS)
+        months = late.labels_of(too_late)
+        earlier = late.read(months)
+        late.replace((too_late if earlier is None else earlier.unionByName(too_late)).distinct(), months)
         keyed.unpersist()
 
     _run(_stream(spark, feed, schemas.MONTHLY_ACTIVITY, max_files), handle, f"{state}/_progress", "cutoff")
     keyed_schema = "customer_id bigint, month date, month_text string, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schemas.MONTHLY_ACTIVITY.fields if f.name in VALUE_COLUMNS)
-    on_time_rows = read_latest(spark, closed) or spark.createDataFrame([], keyed_schema)
-    late_rows = read_latest(spark, late) or spark.createDataFrame([], keyed_schema)
+    on_time_rows = closed.keyed() or spark.createDataFrame([], keyed_schema)
+    late_rows = late.read() or spark.createDataFrame([], keyed_schema)
     return TK.monthly_spend_cutoff(on_time_rows, late_rows)
 
 
@@ -161,14 +148,14 @@ def run_monthly_spend_cutoff(spark: SparkSession, feed: str, state: str, max_fil
 
 def _ticket_stream(spark: SparkSession, feed: str, state: str, max_files: int | None, derive) -> None:
     """Keep each ticket once (by id) across batches, then derive from the touched rows."""
-    seen = f"{state}/tickets"
+    seen = PartitionedTable(spark, f"{state}/tickets", by_month(utc_date("opened_at")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct().persist()
-        prev = read_latest(spark, seen)
-        merged = fresh if prev is None else prev.unionByName(fresh).distinct()
-        write_snapshot(merged, seen)
-        derive(read_latest(spark, seen), fresh)
+        months = seen.labels_of(fresh)
+        earlier = seen.read(months)
+        seen.replace((fresh if earlier is None else earlier.unionByName(fresh)).distinct(), months)
+        derive(seen, fresh)
         fresh.unpersist()
 
     _run(_stream(spark, feed, schemas.SUPPORT_TICKETS, max_files), handle, f"{state}/_progress", "tickets")
@@ -176,15 +163,15 @@ def _ticket_stream(spark: SparkSession, feed: str, state: str, max_files: int |
 
 def run_ticket_reason_counts(spark: SparkSession, feed: str, state: str, max_files: int | None = None) -> DataFrame:
     """Daily distinct tickets per reason code; a re-logged ticket counts once."""
-    counts = f"{state}/reason_counts"
+    counts = PartitionedTable(spark, f"{state}/reason_counts", by_month("ticket_day"))
 
-    def derive(all_tickets: DataFrame, fresh: DataFrame) -> None:
+    def derive(tickets: PartitionedTable, fresh: DataFrame) -> None:
         touched = fresh.select(utc_date("opened_at").alias("ticket_day")).distinct()
-        rows = all_tickets.withColumn("ticket_day", utc_date("opened_at")).join(touched, "ticket_day", "left_semi")
-        _upsert_by_key(spark, counts, TK.daily_reason_counts(rows.drop("ticket_day")), ["ticket_day"], touched)
+        rows = tickets.read(tickets.labels_of(fresh)).withColumn("ticket_day", utc_date("opened_at")).join(touched, "ticket_day", "left_semi")
+        counts.upsert(TK.daily_reason_counts(rows.drop("ticket_day")), ["ticket_day"], touched)
 
     _ticket_stream(spark, feed, state, max_files, derive)
-    return read_latest(spark, counts)
+    return counts.read()
 
 
 def run_ticket_surge_alerts(spark: SparkSession, feed: str, state: str, max_files: int | None = None) -> DataFrame:
@@ -193,13 +180,13 @@ def run_ticket_surge_alerts(spark: SparkSession, feed: str, state: str, max_file
     A late ticket can create an alert or move it earlier, so the callers a
     batch touches are re-evaluated from all their tickets.
     """
-    alerts = f"{state}/surge_alerts"
+    alerts = PartitionedTable(spark, f"{state}/surge_alerts", by_hash("customer_id"))
 
-    def derive(all_tickets: DataFrame, fresh: DataFrame) -> None:
+    def derive(tickets: PartitionedTable, fresh: DataFrame) -> None:
         who = fresh.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        rows = all_tickets.join(who, "customer_id", "left_semi")
-        _upsert_by_key(spark, alerts, TK.surge_alerts(rows), ["customer_id"], who)
+        rows = tickets.read().join(who, "customer_id", "left_semi")
+        alerts.upsert(TK.surge_alerts(rows), ["customer_id"], who)
 
     _ticket_stream(spark, feed, state, max_files, derive)
-    out = read_latest(spark, alerts)
+    out = alerts.read()
     return out if out is not None else spark.createDataFrame([], "customer_id bigint, alert_at timestamp, tickets_in_window bigint")

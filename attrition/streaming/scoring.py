@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from attrition.operators import evaluation as E
 from attrition.operators import models as M
-from attrition.sources.storage import read_latest, write_snapshot
+from attrition.sources.partitioned import PartitionedTable, by_hash
 
 
 def score_features(forest: RandomForestClassificationModel, enc: M.Encoding, feats: DataFrame) -> DataFrame:
@@ -25,13 +25,10 @@ class ScoreTable:
     """Per-customer scores, upserted for the customers whose features changed."""
 
     def __init__(self, spark: SparkSession, path: str, forest, enc: M.Encoding):
-        self.spark, self.path, self.forest, self.enc = spark, path, forest, enc
+        self.table, self.forest, self.enc = PartitionedTable(spark, path, by_hash("customer_id")), forest, enc
 
     def update(self, changed_features: DataFrame, touched: DataFrame) -> None:
-        fresh = score_features(self.forest, self.enc, changed_features)
-        previous = read_latest(self.spark, self.path)
-        merged = fresh if previous is None else previous.join(touched, "customer_id", "left_anti").unionByName(fresh)
-        write_snapshot(merged, self.path)
+        self.table.upsert(score_features(self.forest, self.enc, changed_features), ["customer_id"], touched)
 
     def read(self) -> DataFrame | None:
-        return read_latest(self.spark, self.path)
+        return self.table.read()

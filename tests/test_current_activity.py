@@ -68,3 +68,14 @@ def test_restatement_report_takes_first_and_current_loads(spark):
     got = activity_restatement_report(spark.createDataFrame(rows, schemas.MONTHLY_ACTIVITY)).collect()
     assert [(str(r["activity_month"]), r["valid_keys"], r["restated_keys"], r["spend_delta"]) for r in got] == [
         ("2025-01-01", 2, 1, Decimal("23.00"))]
+
+
+def test_a_batch_writes_only_its_own_months(spark, tmp_path):
+    table = CurrentActivityTable(spark, str(tmp_path / "t"))
+    table.merge(feed(spark))
+    before = table.table.folders()
+    table.merge(feed(spark).where("activity_month = '2025-02-01'"))
+    after = table.table.folders()
+    assert set(before) == set(after) == {"2025-01", "2025-02", "2025-03"}
+    assert {m for m in after if after[m] != before[m]} == {"2025-02"}
+    assert spark_rows(table.read()) == spark_rows(current_activity(feed(spark)))
