@@ -19,7 +19,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N = 3
@@ -186,7 +186,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     return found
 
 
-def block_matches(docs: DataFrame, texts: list[str], doc_id: str, text: str, min_score: float) -> DataFrame:
+def aligned_items(texts: list[str], text: str, min_score: float) -> Column:
+    """The matches of these passages in the text column."""
     passages = tuple(texts)
 
     @F.arrow_udf(MATCHES)
@@ -195,4 +196,17 @@ def block_matches(docs: DataFrame, texts: list[str], doc_id: str, text: str, min
         use = numbered(passages)
         return pa.array([matches(use, t or "", min_score) for t in column.to_pylist()], kind)
 
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(aligned(text)).alias("m")).select("doc_id", "m.*"))
+    return aligned(text)
+
+
+def block_matches(docs: DataFrame, texts: list[str], doc_id: str, text: str, min_score: float) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("doc_id"), F.explode(aligned_items(texts, text, min_score)).alias("m")).select("doc_id", "m.*")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", min_score: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage.  Every row is
+    judged by its own text, so missing and repeated ids do not matter."""
+    more = benchmark.select(item_text).toLocalIterator()
+    while block := [row[0] or "" for row, _ in zip(more, range(BLOCK))]:
+        docs = docs.where(F.size(aligned_items(block, text, min_score)) == 0)
+    return docs

@@ -3,8 +3,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,22 @@ def sha256(text) -> F.Column:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded: number of ids and digests of both."""
-    model = piece_model()
-    docs = table(spark, data_dir, "documents").select("doc_id", pieces.encoded("text", model)["ids"].alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-                       sha256(pieces.decoded("ids", model)).alias("decoded_sha256"))
+    model, columns = piece_model(), ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def digests(batches):
+        # One step for all, so that a task has one process and no ids travel.
+        use = pieces.codec(model)
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for whole in batches:
+            for start in range(0, whole.num_rows, pieces.TEXTS_AT_ONCE):
+                batch = whole.slice(start, pieces.TEXTS_AT_ONCE)
+                ids = [found[0].tolist() for found in use.encode([text or "" for text in batch.column("text").to_pylist()])]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([digest(",".join(map(str, x))) for x in ids], pa.string()),
+                    pa.array([digest(use.decoder.decode(x) if x else "") for x in ids], pa.string())], columns)
+
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return docs.mapInArrow(digests, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,8 +198,9 @@ def log_probability(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     log_backoff[common_contexts["key"].to_numpy()] = common_contexts["backoff"].to_numpy()
 
     scale = (F.log10(F.col("n") + 1) + F.col("backoff")).alias("scale")
-    gains = (described(seen, "before", words.where("key >= 0").select("key", scale), words.where("key < 0").select("key", scale))
-             .select(pair_key().alias("key"), "n", (F.log10("mass") - F.col("scale") - F.log10("own")).alias("gain")))
+    # Read twice below, for the frequent pairs and for all others.
+    gains = saved(described(seen, "before", words.where("key >= 0").select("key", scale), words.where("key < 0").select("key", scale))
+                  .select(pair_key().alias("key"), F.col("n").cast("int").alias("n"), (F.log10("mass") - F.col("scale") - F.log10("own")).alias("gain")), "gains")
     known_pairs, known_gains = frequent(gains, FREQUENT, "gain", counts=pair_counts)
     log_own = np.log10((np.append(member_counts, 0) + ADDED) / norm)
     is_known = np.append(member_counts, 0) > 0

@@ -51,7 +51,9 @@ class LineIndex:
         self.runs = [(r["level"], r["run"]) for r in found.collect()] if found is not None else []
 
     def entries(self) -> DataFrame:
-        return self.spark.read.parquet(*[path for _, path in self.runs])
+        """One entry per line and document, even if a document was added more than once."""
+        found = self.spark.read.parquet(*[path for _, path in self.runs])
+        return found.dropDuplicates(["line_hash", "line_check", "doc_id", "text_id"]) if len(self.runs) > 1 else found
 
     def add(self, docs: DataFrame, doc_id: str, text: str, min_chars: int) -> None:
         """Write the batch's run, then merge the levels that are full."""

@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)|[^=>])*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe xmp".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr br acronym del".split())
 #: Elements that never hold the article's own text.
-ASIDE = frozenset("head nav footer aside form button select menu dialog svg object canvas audio video math".split()) | RAW
+ASIDE = frozenset("head nav footer aside button select menu dialog svg object canvas audio video math".split()) | RAW
 #: Class, id or role names that mark such elements, unless these hold the article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
@@ -39,6 +39,7 @@ LAYOUT = frozenset("area bar block bottom box container global inner item left l
 #: Opening one of these ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HOLDERS = frozenset("ul ol dl table".split())
 
 
@@ -67,7 +68,7 @@ def is_named_aside(tag: str, attributes: str, inside: list[Element]) -> bool:
 
 
 def drop_named_asides(root: Element) -> None:
-    """Removes them, but for those that hold most of the text in article and
+    """Removes them and forms, but for those that hold most of the text in article and
     main elements or, on pages without these, most of all text."""
     found = elements(root)
     if not any(e.aside for e in found):
@@ -114,7 +115,7 @@ def parse(html: str) -> Element:
             if stack[depth].tag in ends:
                 del stack[depth:]
                 break
-        element = Element(tag, stack[-1], is_named_aside(tag, attributes, stack))
+        element = Element(tag, stack[-1], tag == "form" or is_named_aside(tag, attributes, stack))
         if tag not in ASIDE and (tag != "header" or in_article(stack)):
             stack[-1].parts.append(element)
         if tag not in VOID:
@@ -182,7 +183,10 @@ def article(root: Element) -> Element:
         if any(isinstance(part, Element) and part is not below and dense.get(id(part), 0.0) >= threshold > 0 for part in above.parts):
             top = max(top, i)
     for below, above in zip(path[whole:top], path[whole + 1:top + 1]):
-        above.parts = [part for part in above.parts if part is below or not is_menu(part)]
+        parts = [part for part in above.parts if part is below or not is_menu(part)]
+        belongs = [i for i, part in enumerate(parts) if part is below or isinstance(part, Element) and (part.tag in HEADINGS or dense.get(id(part), 0.0) >= threshold)]
+        # What stands between two parts of the article is of it too; a notice before or after is not.
+        above.parts = parts[belongs[0]:belongs[-1] + 1]
     return path[top]
 
 

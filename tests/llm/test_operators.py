@@ -129,6 +129,15 @@ def test_line_index_over_batches_equals_one_batch(spark, docs):
     assert sets(index) == sets(whole)
 
 
+def test_a_batch_sent_twice_changes_nothing(spark):
+    rows = spark.createDataFrame([(i, f"{LINE}\nown {i}", "x") for i in range(3)] + [(9, f"{LINE} and more of it\n" * 2, "x")], SCHEMA)
+    index = line_dedup.LineIndex(spark, new_folder(spark, "lines"))
+    for _ in range(6):
+        assert {r.n_dropped for r in line_dedup.drop_shared_lines(rows, index, min_docs=4).collect()} == {0}
+    found = line_dedup.drop_shared_lines(rows, index, min_docs=3).collect()
+    assert {r.doc_id: r.n_dropped for r in found} == {0: 1, 1: 1, 2: 0, 9: 0}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = simhash.near_duplicates(docs, max_bits=5).collect()
     group = {r.fingerprint: r.fingerprint for r in rows}
@@ -259,6 +268,14 @@ def test_toxic_wording_is_graded(spark):
      "The article itself.\n\nOne, two\n\nSource 1\n\nSource 2"),
     ("<ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><p>The article itself, at some length.</p><p>More of it.</p></div><div><p>And its last part.</p></div>",
      "The article itself, at some length.\n\nMore of it.\n\nAnd its last part."),
+    ("<form action=/x><div class=menu>Menu</div><article><p>The whole article.</p></article><select><option>A</select></form>", "The whole article."),
+    ("<form><nav><a href=a>Home</a></nav><div><p>A page without an article element, all of it in a form.</p></div></form>", "A page without an article element, all of it in a form."),
+    ("<article><p>The article.</p></article><form><label>Your mail</label><input></form>", "The article."),
+    ("<article><p title=don't>One.</p><p data-x='a>b' title=\"c>d\">Two.</p><p title=it's>Three.</p></article>", "One.\n\nTwo.\n\nThree."),
+    ("<div><h1>Title</h1><div>" + "<p>One of the paragraphs of the article, at some length, with several words.</p>" * 4 + "</div><p>Short.</p>"
+     "<div><p>The last part of the article, in a block of its own, at much the same length as those.</p></div><p>All rights reserved.</p></div>",
+     "Title\n\n" + "One of the paragraphs of the article, at some length, with several words.\n\n" * 4
+     + "Short.\n\nThe last part of the article, in a block of its own, at much the same length as those."),
     ("<script>var a='<p>no</p>'</script><p>yes", "yes")])
 def test_main_text(html, text):
     assert main_text.extract(html or "") == text
