@@ -3,7 +3,12 @@
 ``STAGES`` lists (name, function); every function takes (spark, docs, data_dir)
 and returns a DataFrame.  ``run`` applies them in order to the ``documents``
 table and writes each result, which the next stage reads.  All stages but the
-last keep the columns of ``documents``; the last adds the pieces' ids.
+last keep the columns of ``documents``, whatever their names; the last adds the
+pieces' ids.
+
+Defined results: a null text counts as an empty one, which the quality rules
+reject.  Rows are judged by their own text, so rows without an id or with a
+repeated one are cleaned like all others.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,31 +20,40 @@ from attrition.llm import decontaminate, jobs, line_dedup, pieces, quality, simh
 from attrition.llm.scratch import new_folder, saved
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id, text and the whole row as one column, safe from the names that operators add."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("__row"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
+    """The columns of ``docs``; ``changed`` ones are taken from the operator's result."""
+    return rows.select(*[F.col(changed[c] if c in changed else f"__row.`{c}`").alias(c) for c in docs.columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every rule for prose."""
-    return quality.ledger(docs).where(~quality.fails_policy("prose-1")).select(docs.columns)
+    return unpacked(quality.ledger(packed(docs)).where(~quality.fails_policy("prose-1")), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that many documents share stay in one of them."""
-    return line_dedup.drop_shared_lines(docs, line_dedup.LineIndex(spark, new_folder(spark, "lines"))).select(docs.columns)
+    return unpacked(line_dedup.drop_shared_lines(packed(docs), line_dedup.LineIndex(spark, new_folder(spark, "lines"))), docs, text="text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with near-equal fingerprints, one row stays: that with the
     smallest id, then text hash; a missing id comes last."""
-    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
+    keyed = packed(docs).withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
     found = simhash.near_duplicates(keyed, doc_id="row_key").groupBy(F.col("doc_id").alias("row_key"))
     copies = saved(found.agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n")).where("row_key <> first or n > 1"), "copies")
     # Only rows that repeat both id and text are left to be told apart.
     repeated = keyed.join(copies.where("row_key = first"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return keyed.join(copies, "row_key", "left_anti").unionByName(repeated).select(docs.columns)
+    return unpacked(keyed.join(copies, "row_key", "left_anti").unionByName(repeated), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = decontaminate.contaminated(docs, jobs.table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return decontaminate.drop_contaminated(docs, jobs.table(spark, data_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
