@@ -42,6 +42,8 @@ from attrition.llm.scratch import saved
 FREQUENT, FREQUENT_LENGTH = 400_000, 48
 #: Distinct words that one task counts before it passes its counts on.
 COUNTED_AT_ONCE = 250_000
+#: Bytes that name a text; equal names of 10^11 different texts are unlikely.
+NAME = 10
 #: Texts that are worked on at a time.
 TEXTS_AT_ONCE = 500
 
@@ -165,19 +167,19 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
 
     def key(row_id, value: str | None) -> bytes:
         """Names the row by its content, so that a repeated task names it alike."""
-        return hashlib.blake2b(f"{row_id}\0{value}".encode(), digest_size=12).digest()
+        return hashlib.blake2b(f"{row_id}\0{value}".encode(), digest_size=NAME).digest()
 
     def rare_words(batches):
         number = numbers.value
         for batch in _parts(batches):
-            names, places, words = [], [], []
+            places, words = [], []
             for row_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 rare = [word for word in split_words(value, added) if word not in number]
                 if rare:
-                    names += [key(row_id, value)] * len(rare)
-                    places += [place.to_bytes(4, "big") for place in range(len(rare))]
+                    name = key(row_id, value)
+                    places += [name + place.to_bytes(4, "big") for place in range(len(rare))]
                     words += rare
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(places, pa.binary()), pa.array(words, pa.string())], ["row", "place", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.binary()), pa.array(words, pa.string())], ["place", "word"])
 
     def encode_words(batches):
         encode = vocabulary(definition).encode
@@ -191,7 +193,8 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
             if distinct:
                 last, last_ids = distinct[-1], found[-1]
             ids = pa.array(found, pa.binary()).take(words.indices)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pc.binary_join_element_wise(batch.column("place"), ids, b"")], ["row", "placed"])
+            place = batch.column("place")
+            yield pa.RecordBatch.from_arrays([pc.binary_slice(place, 0, NAME), pc.binary_join_element_wise(pc.binary_slice(place, NAME, None), ids, b"")], ["row", "placed"])
 
     kept = [c for c in docs.columns if c != text]
     fields = [docs.schema[c] for c in kept]
@@ -224,7 +227,7 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
             packed = pa.array([ids[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [packed], [*kept, "ids"])
 
-    rare = (docs.select(doc_id, text).mapInArrow(rare_words, "row binary, place binary, word string")
+    rare = (docs.select(doc_id, text).mapInArrow(rare_words, "place binary, word string")
             .repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "row binary, placed binary")
             # Collected only after the exchange: single ids take less room there than lists.
             .repartition("row").groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("placed")).alias("_placed")))
