@@ -194,7 +194,7 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
                 last, last_ids = distinct[-1], found[-1]
             ids = pa.array(found, pa.binary()).take(words.indices)
             place = batch.column("place")
-            yield pa.RecordBatch.from_arrays([pc.binary_slice(place, 0, NAME), pc.binary_join_element_wise(pc.binary_slice(place, NAME, None), ids, b"")], ["row", "placed"])
+            yield pa.RecordBatch.from_arrays([pc.binary_slice(place, 0, NAME), pc.binary_join_element_wise(pc.binary_slice(place, NAME, NAME + 4), ids, b"")], ["row", "placed"])
 
     kept = [c for c in docs.columns if c != text]
     fields = [docs.schema[c] for c in kept]
