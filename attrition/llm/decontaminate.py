@@ -1,37 +1,51 @@
 """Documents that contain passages of a benchmark, exact or edited.
 
-The benchmark is the query set, taken in blocks of bounded size against all
-documents.  Wherever a word n-gram of an item occurs in a document, however
-common it is, the item is aligned with the words around it (Smith-Waterman);
-the share of the item that aligns is the score.  Places where too few of the
-item's words occur to reach the score are passed over.
+1. Every benchmark passage is cut into word n-grams.  Its seeds are the rare
+   ones: those that few passages share, and always the rarer half.
+2. The documents' n-grams are joined with the seeds.  A bit filter of fixed size
+   keeps n-grams of no passage out of the join.
+3. Where a seed is found, the passage is aligned with the words around it
+   (Smith-Waterman); the share of the passage that aligns is the score.
+
+Rarity is counted among the passages, not the documents, so a passage that was
+copied into thousands of documents keeps its seeds.  A common phrase leads to few
+alignments however large the benchmark is.
 
 Defined results: null or empty texts and items match nothing; tokens without
-letters or digits count neither in items nor in documents; items with
-fewer words than an n-gram are sought as a whole; repeated item ids are
+letters or digits count neither in items nor in documents; items with fewer words
+than an n-gram match documents that consist of them; repeated item ids are
 separate passages.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import lru_cache, reduce
-
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from attrition.llm.scratch import saved
+from attrition.operators.joins import BROADCAST_MAX_ROWS, join_lookup
 
 N = 3
-#: Items compared in one pass over the documents.
-BLOCK = 20_000
+#: An n-gram in at most this many passages is a seed of all of them.
+SHARED = 10
+#: The filter has 2 ** FILTER_BITS bits.
+FILTER_BITS = 26
 #: Tokens of the documents that one Python worker remembers.
 KNOWN_TOKENS = 500_000
+#: Parts that the rows of one frequent n-gram or text are dealt to.
+PARTS = 16
+#: Words of passages that travel to every task, at most.
+BROADCAST_WORDS = 2_000_000
 #: Items of up to ``SHORT`` words must align in full; from ``LONG`` words on the
 #: score asked for is enough, and in between the share needed falls evenly.
 SHORT, LONG = 8, 15
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
-MATCHES = "array<struct<item:int,score:double,first_word:int,last_word:int>>"
+MATCHES = "array<struct<passage:bigint,score:double,first_word:int,last_word:int>>"
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bare(token: str) -> str:
@@ -46,65 +60,45 @@ def bare(token: str) -> str:
 
 
 class Numbers(dict):
-    """Token -> number of its bare word, 0 for words of no item, -1 for tokens
-    without a word.  Tokens of the documents are remembered as they come."""
-
-    def __init__(self, words: dict[str, int]):
-        super().__init__()
-        self.words = words
+    """Token -> hash of its bare word, 0 for tokens without one."""
 
     def __missing__(self, token: str) -> int:
         if len(self) >= KNOWN_TOKENS:
             self.clear()
         word = bare(token)
-        number = self[token] = self.words.get(word, 0) if word else -1
+        number = self[token] = (xxhash.xxh64_intdigest(word) >> 1 or 1) if word else 0
         return number
 
 
-class Items:
-    """The benchmark items of one block as numbered words."""
-
-    def __init__(self, texts: tuple[str, ...]):
-        split = [[bare(token) for token in text.split()] for text in texts]
-        vocabulary = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words if w), 1)}
-        self.size = len(vocabulary)
-        self.numbers = Numbers(vocabulary)
-        self.words = [np.array([vocabulary[w] for w in words if w], np.int64) for words in split]
-        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in enumerate(self.words):
-            for place, key in enumerate(self.keys(words).tolist()):
-                self.seeds[key].append((item, place))
-        self.known = np.array(sorted(self.seeds), np.int64)
-
-    def keys(self, words: np.ndarray) -> np.ndarray:
-        """One number per n-gram of a run of words; 0 where a word is in no item."""
-        base = self.size + 1
-        if len(words) < N:
-            return np.zeros(0, np.int64)
-        parts = [words[i:len(words) - N + 1 + i] for i in range(N)]
-        return np.where(np.minimum.reduce(parts) > 0, reduce(lambda key, part: key * base + part, parts), 0)
-
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A document's words as numbers, their places among its tokens, and its n-grams' keys."""
-        tokens = text.split()
-        numbers = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
-        places = np.flatnonzero(numbers >= 0)
-        words = numbers[places]
-        return words, places, self.keys(words)
-
-
-@lru_cache(maxsize=2)
-def numbered(texts: tuple[str, ...]) -> Items:
-    return Items(texts)
-
-
-def places_of(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Places of the keys that are in the sorted array ``among``."""
-    at = np.flatnonzero(keys)
-    if not len(among) or not len(at):
-        return at[:0]
-    near = np.minimum(np.searchsorted(among, keys[at]), len(among) - 1)
-    return at[among[near] == keys[at]]
+NUMBERS = Numbers()
+
+
+def read(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's words as numbers, and their places among its tokens."""
+    numbers = np.array([NUMBERS[token] for token in (text or "").split()], np.int64)
+    places = np.flatnonzero(numbers)
+    return numbers[places], places
+
+
+def grams(words: np.ndarray) -> np.ndarray:
+    """One number per n-gram; fewer words make up one n-gram together."""
+    size = min(N, len(words))
+    if not size:
+        return words
+    keys = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
+        keys = (keys ^ keys >> np.uint64(31)) * MIX + words[i:len(keys) + i].view(np.uint64)
+    return ((keys ^ keys >> np.uint64(31)) * MIX).view(np.int64)
+
+
+def passage_numbers(text: Column) -> Column:
+    """The words and n-grams of a text."""
+    @F.arrow_udf("struct<words:array<bigint>,grams:array<bigint>>")
+    def numbers(texts: pa.Array) -> pa.Array:
+        words, kind = [read(value)[0] for value in texts.to_pylist()], pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array(words, kind), pa.array([grams(w) for w in words], kind)], ["words", "grams"])
+
+    return numbers(text)
 
 
 def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
@@ -114,7 +108,7 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     score, start = np.zeros(len(words) + 1), np.arange(len(words) + 1)
     best = (0.0, 0, 0)
     for word in item:
-        step = np.where((words == word) & (word > 0), MATCH, MISMATCH)
+        step = np.where(words == word, MATCH, MISMATCH)
         down, across = score[1:] + GAP, score[:-1] + step
         new = np.maximum(across, down)
         begin = np.where(across >= down, np.where(score[:-1] > 0, start[:-1], places), start[1:])
@@ -136,77 +130,130 @@ def needed(size: int, min_score: float) -> float:
     return 1 - (1 - min_score) * min(max(size - SHORT, 0) / (LONG - SHORT), 1)
 
 
-def matches(items: Items, text: str, min_score: float) -> list[dict]:
-    """The best alignment of every item that shares an n-gram with the text."""
-    words, places, keys = items.read(text)
-    if len(words) < N:
-        hits = [i for i, item in enumerate(items.words) if 0 < len(item) < N and np.array_equal(item, words)]
-        return [{"item": i, "score": 1.0, "first_word": int(places[0]), "last_word": int(places[-1])} for i in hits]
-    best: dict[int, tuple[float, int, int]] = {}
-    tried: set[tuple[int, int]] = set()
-    for at in places_of(keys, items.known).tolist():
-        for item, place in items.seeds[int(keys[at])]:
-            size = len(items.words[item])
-            # One window covers all copies that begin in the same stretch of the text, or just before the text.
-            stretch = size // 2
-            start = (at - place) // stretch * stretch
-            if (item, start) in tried:
-                continue
-            tried.add((item, start))
-            low, high = max(0, start - size // 2), start + stretch + size + size // 2
-            least = needed(size, min_score)
-            near = set(words[low:high].tolist())
-            if sum(word in near for word in items.words[item].tolist()) < least * size:
+def passages_of(benchmark: DataFrame, item_text: str, *columns: Column) -> DataFrame:
+    """(passage, words, grams) and ``columns`` for every item with a word; equal
+    wordings are one passage."""
+    items = benchmark.select(*columns, passage_numbers(F.col(item_text)).alias("n")).where("size(n.words) > 0")
+    return saved(items.select(F.xxhash64("n.words").alias("passage"), "n.*", *[c for c in items.columns if c != "n"]), "passages")
+
+
+def seeds_of(passages: DataFrame, shared: int | None) -> DataFrame:
+    """(gram, passage, place, size): the n-grams by which passages are sought;
+    all of them if ``shared`` is None."""
+    places = passages.select("passage", F.size("words").alias("size"), F.size("grams").alias("n"), F.posexplode("grams").alias("place", "gram"))
+    if shared is not None:
+        holders = places.groupBy("gram").agg(F.countDistinct("passage").alias("holders"))
+        rank = F.row_number().over(Window.partitionBy("passage").orderBy("holders", "place"))
+        places = places.join(holders, "gram").withColumn("rank", rank).where((F.col("holders") <= shared) | (F.col("rank") * 2 <= F.col("n") + 1))
+    return saved(places.select("gram", "passage", "place", "size"), "seeds")
+
+
+def filter_of(seeds: DataFrame) -> np.ndarray:
+    """A bit for every value that the first FILTER_BITS bits of a seed have."""
+    bit = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
+    words = seeds.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def possible_seeds(text: Column, bits: np.ndarray) -> Column:
+    """(gram, at) of the text's n-grams that pass the filter."""
+    @F.arrow_udf("array<struct<gram:bigint,at:int>>")
+    def found(texts: pa.Array) -> pa.Array:
+        keys, places, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+        for value in texts.to_pylist():
+            own = grams(read(value)[0])
+            bit = own.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            at = np.flatnonzero(bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+            keys.append(own[at])
+            places.append(at)
+            ends.append(ends[-1] + len(at))
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(places), pa.int32())], ["gram", "at"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+
+    return found(text)
+
+
+def text_key(text: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def tries_of(docs: DataFrame, text: str, passages: DataFrame, shared: int | None) -> DataFrame:
+    """(key, tries): for texts that hold a seed, the passages to align and where
+    they would begin."""
+    seeds = seeds_of(passages, shared)
+    hits = docs.select(text_key(text).alias("key"), F.explode(possible_seeds(F.col(text), filter_of(seeds))).alias("hit")).select("key", "hit.*")
+    if seeds.count() <= BROADCAST_MAX_ROWS:
+        hits = hits.join(F.broadcast(seeds), "gram")
+    else:  # one n-gram may be in a third of all documents
+        parts = seeds.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        hits = hits.withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")).join(parts, ["gram", "part"])
+    # One window covers all copies that begin in the same stretch of the text, or just before the text.
+    stretch = F.greatest(F.floor(F.col("size") / 2), F.lit(1))
+    begin = (F.floor((F.col("at") - F.col("place")) / stretch) * stretch).cast("int")
+    places = hits.select("key", "passage", begin.alias("begin")).distinct().groupBy("key", "passage").agg(F.collect_list("begin").alias("begins"))
+    words = passages.select("passage", "words").dropDuplicates(["passage"])
+    return saved(join_lookup(places, words, "passage", max_rows=BROADCAST_MAX_ROWS // 10)
+                 .groupBy("key").agg(F.collect_list(F.struct("passage", "words", "begins")).alias("tries")), "tries")
+
+
+def with_tries(docs: DataFrame, text: str, tries: DataFrame, how: str) -> DataFrame:
+    """``docs`` as the column ``doc`` with the ``tries`` of their text."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), text_key(text).alias("key"))
+    size = tries.agg(F.sum(F.aggregate("tries", F.lit(0), lambda n, t: n + F.size(t["words"])))).first()[0] or 0
+    if size <= BROADCAST_WORDS:
+        return rows.join(F.broadcast(tries), "key", how)
+    # Copies of one text may be a third of all documents; other columns tell them apart.
+    others = [f"doc.`{c}`" for c, kind in docs.dtypes if c != text and "map<" not in kind] or ["key"]
+    parts = tries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", F.pmod(F.xxhash64(*others), F.lit(PARTS)).cast("int")).join(parts, ["key", "part"], how)
+
+
+def matches(text: str, tries: list[dict], min_score: float) -> list[dict]:
+    """The best alignment of every passage that aligns well enough."""
+    words, places = read(text)
+    found = []
+    for each in tries:
+        passage, size, best = np.array(each["words"], np.int64), len(each["words"]), (0.0, 0, 0)
+        least = needed(size, min_score)
+        for begin in sorted(each["begins"]):
+            low, high = max(0, begin - size // 2), begin + size // 2 + size + size // 2 + 1
+            if np.isin(passage, words[low:high]).sum() < least * size:
                 continue
-            share, first, last = alignment(items.words[item], words[low:high])
-            if share >= least and share > best.get(item, (0.0,))[0]:
-                best[item] = (share, int(places[low + first]), int(places[low + last]))
-    return [{"item": i, "score": s, "first_word": a, "last_word": b} for i, (s, a, b) in sorted(best.items())]
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 item_id: str = "item_id", item_text: str = "text", min_score: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, score, first_word, last_word) for every document and
-    benchmark item of which at least ``min_score`` aligns with it, or more if
-    the item is short."""
-    spark = docs.sparkSession
-    found = None
-    rows, more = [], benchmark.select(item_id, item_text).toLocalIterator()
-    while block := [row for row, _ in zip(more, range(BLOCK))]:
-        rows.append(block)
-    for block in rows:
-        part = block_matches(docs, [r[1] or "" for r in block], doc_id, text, min_score)
-        ids = spark.createDataFrame([(i, r[0]) for i, r in enumerate(block)], f"item int, item_id {dict(benchmark.dtypes)[item_id]}")
-        part = part.join(F.broadcast(ids), "item").select("doc_id", "item_id", "score", "first_word", "last_word")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        kinds = dict(benchmark.dtypes)[item_id]
-        found = docs.where("false").select(F.col(doc_id).alias("doc_id"), F.lit(None).cast(kinds).alias("item_id"),
-                                           F.lit(0.0).alias("score"), F.lit(0).alias("first_word"), F.lit(0).alias("last_word"))
+            share, first, last = alignment(passage, words[low:high])
+            if share >= least and share > best[0]:
+                best = (share, int(places[low + first]), int(places[low + last]))
+        if best[0]:
+            found.append({"passage": each["passage"], "score": best[0], "first_word": best[1], "last_word": best[2]})
     return found
 
 
-def aligned_items(texts: list[str], text: str, min_score: float) -> Column:
-    """The matches of these passages in the text column."""
-    passages = tuple(texts)
+def aligned(text: str, min_score: float) -> Column:
+    """The matches of a row from ``with_tries``."""
+    kind = pa.list_(pa.struct([("passage", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
 
     @F.arrow_udf(MATCHES)
-    def aligned(column: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
-        use = numbered(passages)
-        return pa.array([matches(use, t or "", min_score) for t in column.to_pylist()], kind)
+    def align(texts: pa.Array, tries: pa.Array) -> pa.Array:
+        return pa.array([matches(t.as_py(), x.as_py(), min_score) if x.is_valid else [] for t, x in zip(texts, tries)], kind)
 
-    return aligned(text)
+    return align(F.when(F.col("tries").isNotNull(), F.col(f"doc.`{text}`")), F.col("tries"))
 
 
-def block_matches(docs: DataFrame, texts: list[str], doc_id: str, text: str, min_score: float) -> DataFrame:
-    return docs.select(F.col(doc_id).alias("doc_id"), F.explode(aligned_items(texts, text, min_score)).alias("m")).select("doc_id", "m.*")
+def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
+                 item_text: str = "text", min_score: float = 0.5, shared: int | None = SHARED) -> DataFrame:
+    """(doc_id, item_id, score, first_word, last_word) for every document and
+    benchmark item of which at least ``min_score`` aligns with it, or more if
+    the item is short.  ``shared=None`` seeks by every n-gram."""
+    passages = passages_of(benchmark, item_text, F.col(item_id).alias("item_id"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = with_tries(docs, "text", tries_of(docs, "text", passages, shared), "inner")
+    found = rows.select("doc.doc_id", F.explode(aligned("text", min_score)).alias("m")).select("doc_id", "m.*")
+    return join_lookup(found, passages.select("passage", "item_id"), "passage").select("doc_id", "item_id", "score", "first_word", "last_word")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", min_score: float = 0.5) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage.  Every row is
     judged by its own text, so missing and repeated ids do not matter."""
-    more = benchmark.select(item_text).toLocalIterator()
-    while block := [row[0] or "" for row, _ in zip(more, range(BLOCK))]:
-        docs = docs.where(F.size(aligned_items(block, text, min_score)) == 0)
-    return docs
+    rows = with_tries(docs, text, tries_of(docs, text, passages_of(benchmark, item_text), SHARED), "left")
+    return rows.where(F.size(aligned(text, min_score)) == 0).select("doc.*")

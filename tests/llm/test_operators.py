@@ -174,6 +174,43 @@ def leaks(spark, texts, *items):
     return {(r.doc_id, r.item_id): r for r in decontaminate.contaminated(docs, benchmark).collect()}
 
 
+def aligned_share(item, words):
+    """Smith-Waterman over the whole text, cell by cell."""
+    row, best = [0.0] * (len(words) + 1), 0.0
+    for a in item:
+        new = [0.0]
+        for i, b in enumerate(words):
+            new.append(max(0.0, row[i] + (1 if a == b else -0.5), row[i + 1] - 0.5, new[i] - 0.5))
+        row, best = new, max(best, *new)
+    return best / len(item)
+
+
+@pytest.mark.parametrize("shared,bounds", [(decontaminate.SHARED, {}), (None, {}), (2, {"BROADCAST_MAX_ROWS": 0, "BROADCAST_WORDS": 0})])
+def test_edited_passages_are_found_as_by_full_alignment(spark, monkeypatch, shared, bounds):
+    for name, value in bounds.items():
+        monkeypatch.setattr(decontaminate, name, value)
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(300)]
+    some = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    # All items begin with one common phrase.
+    items = ["which of the following is".split() + some(rng.randint(15, 30)) for _ in range(40)]
+    texts = [some(40) + "which of the following is".split() + some(20) for _ in range(20)]
+    for _ in range(120):
+        words = []
+        for word in rng.choice(items):
+            edit = rng.random()
+            words += [] if edit < 0.07 else [rng.choice(vocabulary)] if edit < 0.17 else [word, rng.choice(vocabulary)] if edit < 0.22 else [word]
+        texts.append(some(rng.randint(0, 30)) + words + some(rng.randint(0, 30)))
+    expected = {(d, i): share for d, text in enumerate(texts) for i, item in enumerate(items) if (share := aligned_share(item, text)) >= 0.5}
+    docs = spark.createDataFrame([(d, " ".join(text)) for d, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(docs, benchmark, shared=shared).collect()}
+    assert got.keys() <= expected.keys() and len(got) >= 0.97 * len(expected) > 90
+    assert all(math.isclose(got[key], expected[key]) for key in got)
+    kept = {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()}
+    assert kept.isdisjoint(d for d, _ in got) and kept >= set(range(len(texts))) - {d for d, _ in expected}
+
+
 def test_many_copies_of_one_edited_passage_are_found(spark):
     words = [f"w{i}" for i in range(20)]
     edited = " ".join("other" if i % 5 == 3 else word for i, word in enumerate(words))
