@@ -38,7 +38,7 @@ FILTER_BITS = 26
 KNOWN_TOKENS = 500_000
 #: Parts that the rows of one frequent n-gram or text are dealt to.
 PARTS = 16
-#: Words of passages that travel to every task, at most.
+#: Passages with more words than this together don't travel to every task.
 BROADCAST_WORDS = 2_000_000
 #: Items of up to ``SHORT`` words must align in full; from ``LONG`` words on the
 #: score asked for is enough, and in between the share needed falls evenly.
@@ -75,7 +75,7 @@ NUMBERS = Numbers()
 
 def read(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """A text's words as numbers, and their places among its tokens."""
-    numbers = np.array([NUMBERS[token] for token in (text or "").split()], np.int64)
+    numbers = np.fromiter(map(NUMBERS.__getitem__, (text or "").split()), np.int64)
     places = np.flatnonzero(numbers)
     return numbers[places], places
 
@@ -179,7 +179,15 @@ def text_key(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def tries_of(docs: DataFrame, text: str, passages: DataFrame, shared: int | None) -> DataFrame:
+def small_passages(passages: DataFrame) -> dict[int, np.ndarray]:
+    """Passage -> words, or nothing if they are too many."""
+    if (passages.agg(F.sum(F.size("words"))).first()[0] or 0) > BROADCAST_WORDS:
+        return {}
+    found = passages.select("passage", "words").toArrow()
+    return {key.as_py(): words.values.to_numpy() for key, words in zip(found["passage"], found["words"])}
+
+
+def tries_of(docs: DataFrame, text: str, passages: DataFrame, shared: int | None, with_words: bool) -> DataFrame:
     """(key, tries): for texts that hold a seed, the passages to align and where
     they would begin."""
     seeds = seeds_of(passages, shared)
@@ -193,29 +201,33 @@ def tries_of(docs: DataFrame, text: str, passages: DataFrame, shared: int | None
     stretch = F.greatest(F.floor(F.col("size") / 2), F.lit(1))
     begin = (F.floor((F.col("at") - F.col("place")) / stretch) * stretch).cast("int")
     places = hits.select("key", "passage", begin.alias("begin")).distinct().groupBy("key", "passage").agg(F.collect_list("begin").alias("begins"))
-    words = passages.select("passage", "words").dropDuplicates(["passage"])
-    return saved(join_lookup(places, words, "passage", max_rows=BROADCAST_MAX_ROWS // 10)
-                 .groupBy("key").agg(F.collect_list(F.struct("passage", "words", "begins")).alias("tries")), "tries")
+    words = F.lit(None).cast("array<bigint>").alias("words")
+    if with_words:
+        places, words = places.join(passages.select("passage", "words").dropDuplicates(["passage"]), "passage"), F.col("words")
+    return saved(places.groupBy("key").agg(F.collect_list(F.struct("passage", words, "begins")).alias("tries")), "tries")
 
 
-def with_tries(docs: DataFrame, text: str, tries: DataFrame, how: str) -> DataFrame:
-    """``docs`` as the column ``doc`` with the ``tries`` of their text."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), text_key(text).alias("key"))
-    size = tries.agg(F.sum(F.aggregate("tries", F.lit(0), lambda n, t: n + F.size(t["words"])))).first()[0] or 0
-    if size <= BROADCAST_WORDS:
-        return rows.join(F.broadcast(tries), "key", how)
+def with_matches(docs: DataFrame, text: str, passages: DataFrame, min_score: float, shared: int | None, how: str) -> DataFrame:
+    """``docs`` as the column ``doc``, with the ``matches`` of each; with an inner
+    join, only those that hold a seed."""
+    known = small_passages(passages)
+    tries = tries_of(docs, text, passages, shared, not known)
     # Copies of one text may be a third of all documents; other columns tell them apart.
     others = [f"doc.`{c}`" for c, kind in docs.dtypes if c != text and "map<" not in kind] or ["key"]
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), text_key(text).alias("key")).withColumn("part", F.pmod(F.xxhash64(*others), F.lit(PARTS)).cast("int"))
     parts = tries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return rows.withColumn("part", F.pmod(F.xxhash64(*others), F.lit(PARTS)).cast("int")).join(parts, ["key", "part"], how)
+    # The tries grow with the documents, so they are never broadcast.
+    rows = rows.join(parts.hint("merge"), ["key", "part"], how)
+    return rows.select("doc", aligned(text, known, min_score).alias("matches"))
 
 
-def matches(text: str, tries: list[dict], min_score: float) -> list[dict]:
+def matches(text: str, tries: list[dict], known: dict[int, np.ndarray], min_score: float) -> list[dict]:
     """The best alignment of every passage that aligns well enough."""
     words, places = read(text)
     found = []
     for each in tries:
-        passage, size, best = np.array(each["words"], np.int64), len(each["words"]), (0.0, 0, 0)
+        passage = known[each["passage"]] if known else np.array(each["words"], np.int64)
+        size, best = len(passage), (0.0, 0, 0)
         least = needed(size, min_score)
         for begin in sorted(each["begins"]):
             low, high = max(0, begin - size // 2), begin + size // 2 + size + size // 2 + 1
@@ -229,13 +241,13 @@ def matches(text: str, tries: list[dict], min_score: float) -> list[dict]:
     return found
 
 
-def aligned(text: str, min_score: float) -> Column:
-    """The matches of a row from ``with_tries``."""
+def aligned(text: str, known: dict[int, np.ndarray], min_score: float) -> Column:
+    """The matches of ``doc`` among its ``tries``."""
     kind = pa.list_(pa.struct([("passage", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
 
     @F.arrow_udf(MATCHES)
     def align(texts: pa.Array, tries: pa.Array) -> pa.Array:
-        return pa.array([matches(t.as_py(), x.as_py(), min_score) if x.is_valid else [] for t, x in zip(texts, tries)], kind)
+        return pa.array([matches(t.as_py(), x.as_py(), known, min_score) if x.is_valid else [] for t, x in zip(texts, tries)], kind)
 
     return align(F.when(F.col("tries").isNotNull(), F.col(f"doc.`{text}`")), F.col("tries"))
 
@@ -247,13 +259,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     the item is short.  ``shared=None`` seeks by every n-gram."""
     passages = passages_of(benchmark, item_text, F.col(item_id).alias("item_id"))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = with_tries(docs, "text", tries_of(docs, "text", passages, shared), "inner")
-    found = rows.select("doc.doc_id", F.explode(aligned("text", min_score)).alias("m")).select("doc_id", "m.*")
+    found = with_matches(docs, "text", passages, min_score, shared, "inner").select("doc.doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
     return join_lookup(found, passages.select("passage", "item_id"), "passage").select("doc_id", "item_id", "score", "first_word", "last_word")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", min_score: float = 0.5) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage.  Every row is
     judged by its own text, so missing and repeated ids do not matter."""
-    rows = with_tries(docs, text, tries_of(docs, text, passages_of(benchmark, item_text), SHARED), "left")
-    return rows.where(F.size(aligned(text, min_score)) == 0).select("doc.*")
+    return with_matches(docs, text, passages_of(benchmark, item_text), min_score, SHARED, "left").where(F.size("matches") == 0).select("doc.*")
