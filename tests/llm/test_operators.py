@@ -150,6 +150,26 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r.component_id == first[group[r.fingerprint]] for r in rows)
 
 
+def broadcast_rows_made_by_explode(df):
+    """Broadcasts in the plan whose rows were multiplied after the last join."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = lambda line: len(re.match(r"[\s:+\-]*", line)[0])
+    found = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            for below in lines[i + 1:]:
+                if depth(below) <= depth(line) or "Join" in below:
+                    break
+                if "Generate explode" in below:
+                    found.append(below)
+    return found
+
+
+def test_fingerprint_entries_are_not_broadcast(spark):
+    prints = spark.range(50).select((F.col("id") * 7919).alias("fingerprint"))
+    assert broadcast_rows_made_by_explode(simhash.links(prints, 2)) == []
+
+
 def test_one_row_stays_of_near_duplicates_whatever_their_ids(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three)]
