@@ -170,6 +170,11 @@ def test_fingerprint_entries_are_not_broadcast(spark):
     assert broadcast_rows_made_by_explode(simhash.links(prints, 2)) == []
 
 
+def test_shared_lines_are_not_broadcast(spark, docs):
+    index = line_dedup.LineIndex(spark, new_folder(spark, "lines"))
+    assert broadcast_rows_made_by_explode(line_dedup.drop_shared_lines(docs, index)) == []
+
+
 def test_one_row_stays_of_near_duplicates_whatever_their_ids(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three)]
