@@ -22,6 +22,7 @@ from attrition.functions.dates import month_end_micros, utc_date
 from attrition.operators import analyses as A
 from attrition.operators import features as FE
 from attrition.operators import tickets as TK
+from attrition.operators.partitions import in_small_parts
 from attrition.sources import schemas
 from attrition.sources.activity import VALUE_COLUMNS, keyed_feed, merge_keyed
 from attrition.sources.current_table import KEYED_COLUMNS, CurrentActivityTable
@@ -174,6 +175,11 @@ def run_ticket_reason_counts(spark: SparkSession, feed: str, state: str, max_fil
     return counts.read()
 
 
+def tickets_of(tickets: DataFrame, callers: DataFrame) -> DataFrame:
+    """All tickets of ``callers``, in parts small enough to be sorted several times over."""
+    return in_small_parts(tickets.join(callers, "customer_id", "left_semi"), tickets.count(), "customer_id")
+
+
 def run_ticket_surge_alerts(spark: SparkSession, feed: str, state: str, max_files: int | None = None) -> DataFrame:
     """One alert per caller at their earliest third ticket within 30 days.
 
@@ -184,8 +190,7 @@ def run_ticket_surge_alerts(spark: SparkSession, feed: str, state: str, max_file
 
     def derive(tickets: PartitionedTable, fresh: DataFrame) -> None:
         who = fresh.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        rows = tickets.read().join(who, "customer_id", "left_semi")
-        alerts.upsert(TK.surge_alerts(rows), ["customer_id"], who)
+        alerts.upsert(TK.surge_alerts(tickets_of(tickets.read(), who)), ["customer_id"], who)
 
     _ticket_stream(spark, feed, state, max_files, derive)
     out = alerts.read()
