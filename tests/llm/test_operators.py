@@ -170,6 +170,10 @@ def test_fingerprint_entries_are_not_broadcast(spark):
     assert broadcast_rows_made_by_explode(simhash.links(prints, 2)) == []
 
 
+def test_repeated_passages_are_not_broadcast(docs):
+    assert broadcast_rows_made_by_explode(repeats.remove_repeats(docs)) == []
+
+
 def test_shared_lines_are_not_broadcast(spark, docs):
     index = line_dedup.LineIndex(spark, new_folder(spark, "lines"))
     assert broadcast_rows_made_by_explode(line_dedup.drop_shared_lines(docs, index)) == []
