@@ -158,3 +158,8 @@ def test_any_number_of_card_types_is_encoded(spark):
     for row in M.design_matrix(rows, encoding).collect():
         places = [i for i, x in enumerate(row.features[n:], 1) if x]
         assert len(row.features) == n + 1499 and places == ([row.customer_id] if row.customer_id else [])
+
+
+def test_forest_keeps_each_rows_place_between_levels(spark):
+    rows = spark.range(40).selectExpr("cast(id % 2 as int) as label", "array(cast(id as double), cast(id % 2 as double)) as features", "1.0d as weight")
+    assert M.fit_forest(rows, 2, trees=2, depth=2).getCacheNodeIds()
