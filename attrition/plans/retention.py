@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import drift as D
+from attrition.operators import features as FE
 from attrition.operators import retention as R
-from attrition.operators.features import FEATURE_COLUMNS, activity_features, feature_table_validation, with_profile
+from attrition.operators.features import FEATURE_COLUMNS, activity_features, with_profile
 from attrition.plans.modelling import saved_forest
 from attrition.sources import tables as T
 from attrition.sources.activity import as_current, current_activity, merge_keyed
@@ -68,7 +69,7 @@ def monthly_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
     # Merged last: until then, a repeated run finds the same news and refreshes the same customers.
     if not news.isEmpty():
         activity.merge_keyed(news)
-    save_table(feature_table_validation(features), f"{root}/feature_validation")
+    save_table(FE.feature_table_validation(features), f"{root}/feature_validation")
     forest, enc = saved_forest(spark, data_dir)
     members = features.where(F.coalesce(F.col("is_churned"), F.lit(0)) == 0)
     contacts = T.retention_contacts(spark, data_dir)
