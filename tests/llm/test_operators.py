@@ -306,6 +306,37 @@ def test_language_model_equals_brute_force(docs, monkeypatch, frequent):
         assert math.isclose(row.score, sum(math.log10(chance(v, w)) for v, w in zip(text, text[1:])), rel_tol=1e-9)
 
 
+def test_language_model_is_the_same_with_many_buckets(docs, monkeypatch):
+    def scores():
+        found = katz.log_probability(docs, F.col("doc_id") % 10 != 0).orderBy("doc_id", "n_tokens").collect()
+        return [value for row in found for value in row]
+
+    monkeypatch.setattr(katz, "FREQUENT", 40)
+    one = scores()
+    monkeypatch.setattr(katz, "BUCKET_BYTES", 1_000)
+    assert scores() == pytest.approx(one, rel=1e-9)
+
+
+def test_language_model_stores_no_row_per_pair_of_words(docs, monkeypatch):
+    rows, saved = [], katz.saved
+
+    def counted(df, name):
+        table = saved(df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(katz, "saved", counted)
+    assert katz.log_probability(docs, F.lit(True)).count() == len(made_up())
+    texts = [WORD.findall((t or "").lower()) for _, t, _ in made_up()]
+    assert rows and max(rows) < len({pair for t in texts for pair in zip(t, t[1:])}) / 4
+
+
+def test_language_model_without_training_texts(docs):
+    for row in katz.log_probability(docs, F.lit(False)).collect():
+        assert (row.n_known, row.train_tokens, row.score) == (0, 0, pytest.approx(row.base_score))
+    assert katz.log_probability(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_pairs_of_rare_words_count_in_a_large_vocabulary(spark):
     words = [f"w{i}" for i in range(60_000)]
     rows = [(i, " ".join(words[i::60] * 4), "x") for i in range(60)] + [(100 + i, "seldom together", "x") for i in range(3)]
